@@ -149,16 +149,22 @@ def aggregate_profiles(
     host_method: str = "set",
     positive_states: Sequence[str] = config.POSITIVE_STATES,
     negative_states: Sequence[str] = config.NEGATIVE_STATES,
+    drop_unlabelled: bool = True,
 ) -> DataFrame:
-    """Group in-window readings (with ``cluster``) into profile rows."""
+    """Group in-window readings (with ``cluster``) into profile rows.
+
+    With ``drop_unlabelled=False`` labelled jobs whose state is neither a
+    failure nor a success keep their row with a NULL label, so that an
+    incremental consumer can delete them.
+    """
     keys = [*extra_keys, *KEY]
     needed = list(dict.fromkeys([*extra_keys, *_needed_columns(labelled, signals)]))
     rows = windowed.select(*needed).withColumn(_X, epoch_seconds("time"))
     prof = rows.groupBy(*keys).agg(*job_aggregates(labelled, signals, aggregates, host_method))
     if labelled:
-        prof = prof.withColumn("label", label_of(F.col("exitcode"), positive_states, negative_states)).where(
-            F.col("label").isNotNull()
-        )
+        prof = prof.withColumn("label", label_of(F.col("exitcode"), positive_states, negative_states))
+        if drop_unlabelled:
+            prof = prof.where(F.col("label").isNotNull())
     prof = prof.withColumn("wait_time_sec", seconds_between("submit_time", "start_time"))
     return prof.select(*extra_keys, *profile_columns(labelled, signals, aggregates))
 

@@ -10,21 +10,16 @@ grouped-map over per-job rows (never readings), each key in its own group.
 from __future__ import annotations
 
 import heapq
-import sys
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failcast import config
 from failcast.functions.columns import nan_to_null, window_micros_per_minute
 from failcast.operators import profiles
-
-# The sweep runs in Python workers, which need not have this package
-# installed: ship this module's functions by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from failcast.session import ship_package
 
 PEER_KEY = ("cluster", "account", "queue", "ncores")
 _OUT = "cluster string, jid string, start_time timestamp_ntz, n_history long, typical_runtime_min double"
@@ -103,6 +98,7 @@ def typical_runtime(readings: DataFrame) -> DataFrame:
         "cluster", "jid", "account", "queue", "ncores", "start_time", "runtime_min",
         micros("start_time").alias("_s"), micros("end_time").alias("_e"),
     )
+    ship_package(readings.sparkSession)
     keyed = rows.where(F.col("account").isNotNull() & F.col("queue").isNotNull() & F.col("ncores").isNotNull())
     swept = keyed.groupBy(*PEER_KEY).applyInPandas(_lower_medians, _OUT)
     alone = rows.where(F.col("account").isNull() | F.col("queue").isNull() | F.col("ncores").isNull()).select(

@@ -67,11 +67,13 @@ def tiered_fallback_predictions(
     readings: DataFrame,
     rates: DataFrame,
     category_rates: DataFrame,
+    broadcast_rates: bool = False,
 ) -> DataFrame:
     """Each unscored id with the training failure rate of its account, else queue, else cluster.
 
     Account and queue are known at submission, so they come from all of the
-    job's readings, window ignored.
+    job's readings, window ignored. Pass ``broadcast_rates=True`` once the
+    size of ``category_rates`` (one row per training level) has been checked.
     """
     attrs = readings.groupBy("cluster", "jid").agg(
         F.min("account").alias("account"), F.min("queue").alias("queue")
@@ -85,8 +87,8 @@ def tiered_fallback_predictions(
     out = (
         unscored.select("row_id", "cluster")
         .join(attrs, "row_id", "left")
-        .join(acc, ["cluster", "account"], "left")
-        .join(que, ["cluster", "queue"], "left")
+        .join(F.broadcast(acc) if broadcast_rates else acc, ["cluster", "account"], "left")
+        .join(F.broadcast(que) if broadcast_rates else que, ["cluster", "queue"], "left")
         .join(F.broadcast(rates.select("cluster", "base_rate")), "cluster", "left")
     )
     tier = (

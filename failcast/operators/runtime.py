@@ -109,6 +109,19 @@ def typical_runtime(readings: DataFrame) -> DataFrame:
     )
 
 
+def salted_job_join(readings: DataFrame, per_job: DataFrame, salt: int = 32) -> DataFrame:
+    """Left-join one-row-per-job values onto readings without a hot job landing in one task.
+
+    A single job may hold a large share of all readings. Each reading gets a
+    salt from a hash of its own content, each job row is copied once per
+    salt value, and the join runs on ``(cluster, jid, salt)``; the copies
+    cost ``salt`` rows per job, the readings are not copied.
+    """
+    salted = readings.withColumn("_salt", F.pmod(F.xxhash64("time", "host", "source_file"), F.lit(salt)).cast("int"))
+    copies = per_job.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
+    return salted.join(copies, ["cluster", "jid", "_salt"], "left").drop("_salt")
+
+
 def adaptive_window_profiles(
     readings: DataFrame,
     typical: DataFrame,
@@ -120,15 +133,17 @@ def adaptive_window_profiles(
     peers' typical run time; without history it falls back to the time limit.
     ``window_min`` records the length used.
     """
-    win = typical.select(
-        "cluster", "jid", F.col("typical_runtime_min").alias("_typ")
-    )
+    win = typical.select("cluster", "jid", F.col("typical_runtime_min").alias("_typ"))
     per_minute = window_micros_per_minute(pct)
-    tagged = readings.join(win, ["cluster", "jid"], "left").withColumn(
+    tagged = salted_job_join(readings, win).withColumn(
         "_win_min", F.least(F.col("timelimit").cast("double"), F.coalesce(F.col("_typ"), F.col("timelimit").cast("double")))
     )
     inside = F.expr("timestampdiff(MICROSECOND, start_time, time)") <= F.col("_win_min") * F.lit(float(per_minute))
     kept = profiles.kept_labelled_readings(tagged.where(inside))
     prof = profiles.aggregate_profiles(kept, True)
-    windows = tagged.groupBy("cluster", "jid").agg(F.min("_win_min").alias("window_min"))
-    return prof.join(windows, ["cluster", "jid"], "left")
+    limit = F.col("timelimit_min").cast("double")
+    return (
+        prof.join(win, ["cluster", "jid"], "left")
+        .withColumn("window_min", F.least(limit, F.coalesce(F.col("_typ"), limit)))
+        .drop("_typ")
+    )

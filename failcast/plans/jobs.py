@@ -263,13 +263,21 @@ def category_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_failure_rates(train_rows(spark, data_dir))
 
 
+def _train_and_levels(spark: SparkSession, data_dir: str):
+    """Stored training rows, stored levels, and whether the levels are small enough to broadcast."""
+    train = tables.materialize(spark, train_rows(spark, data_dir), "train-rows")
+    levels, small = tables.bounded(spark, categories.category_levels(train), "levels")
+    return train, levels, small
+
+
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    levels = category_levels(spark, data_dir)
-    return categories.encode_categories(build_unlabelled_profiles(spark, data_dir), levels)
+    _, levels, small = _train_and_levels(spark, data_dir)
+    return categories.encode_categories(build_unlabelled_profiles(spark, data_dir), levels, broadcast_levels=small)
 
 
 def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return categories.frequency_encoding(build_unlabelled_profiles(spark, data_dir), train_rows(spark, data_dir))
+    train, _, small = _train_and_levels(spark, data_dir)
+    return categories.frequency_encoding(build_unlabelled_profiles(spark, data_dir), train, broadcast_levels=small)
 
 
 # ------------------------------------------------------------------ metrics
@@ -313,11 +321,13 @@ def fallback_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def tiered_fallback_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     train = tables.materialize(spark, train_rows(spark, data_dir), "train-rows")
     rates = splits.base_rate(train.withColumn("split", F.lit("train")), tables.split_ranges(spark, data_dir))
+    level_rates, small = tables.bounded(spark, categories.category_failure_rates(train), "level-rates")
     return predictions.tiered_fallback_predictions(
         unscored_ids(spark, data_dir),
         tables.scoring_readings(spark, data_dir),
         rates,
-        categories.category_failure_rates(train),
+        level_rates,
+        broadcast_rates=small,
     )
 
 

@@ -46,3 +46,14 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     path = store.fresh_dir(spark, name)
     store.publish(spark, df, path)
     return spark.read.parquet(path)
+
+
+def bounded(spark: SparkSession, df: DataFrame, name: str, max_rows: int = 1_000_000) -> tuple[DataFrame, bool]:
+    """Store a table that is expected to be small and say whether it may be broadcast.
+
+    The table is written once (so counting it does not recompute its
+    inputs) and its row count is checked against ``max_rows``; beyond that
+    the caller joins it with a shuffle instead of a broadcast.
+    """
+    stored = materialize(spark, df, name)
+    return stored, stored.count() <= max_rows

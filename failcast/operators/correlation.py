@@ -58,7 +58,8 @@ def correlation_study(
 
     Correlation uses only the rows where the feature is non-NULL, for the
     label's spread as well. It is NULL when the label is constant there.
-    Rank 1 is the largest absolute correlation; NULLs last; ties by name.
+    Rank 1 is the largest absolute correlation; NULLs last; ties (to 12
+    decimals) by name.
     """
     features = list(features or numeric_features())
     rows = _long(profiles, features)
@@ -81,7 +82,10 @@ def correlation_study(
         "n_valid",
         (F.col("n_valid") / F.col("_n_rows")).alias("coverage"),
     )
-    w = Window.partitionBy("cluster").orderBy(F.abs("corr_with_label").desc_nulls_last(), F.col("feature").asc())
+    # Rank on |corr| rounded to 12 decimals: features with mathematically equal
+    # correlations (one a multiple of the other) tie and fall back to the name.
+    strength = F.round(F.abs("corr_with_label"), 12)
+    w = Window.partitionBy("cluster").orderBy(strength.desc_nulls_last(), F.col("feature").asc())
     return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

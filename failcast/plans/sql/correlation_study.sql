@@ -69,7 +69,7 @@ ranked AS (
   FROM stats WHERE n_valid >= 30 AND varies
 ),
 ranking AS (
-  SELECT *, CAST(row_number() OVER (PARTITION BY cluster ORDER BY abs(corr_with_label) DESC NULLS LAST, feature ASC) AS INTEGER) AS rank
+  SELECT *, CAST(row_number() OVER (PARTITION BY cluster ORDER BY round(abs(corr_with_label), 12) DESC NULLS LAST, feature ASC) AS INTEGER) AS rank
   FROM ranked
 )
 SELECT * FROM ranking

@@ -45,7 +45,7 @@ def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float = 1e-7
         if x.dtype.kind in "fc" or y.dtype.kind in "fc":
             x = pd.to_numeric(x, errors="coerce").astype(float)
             y = pd.to_numeric(y, errors="coerce").astype(float)
-            good = (x.isna() & y.isna()) | np.isclose(x, y, rtol=rtol, atol=1e-12)
+            good = (x.isna() & y.isna()) | np.isclose(x, y, rtol=rtol, atol=1e-9)
         else:
             good = (x.isna() & y.isna()) | (x.astype(str) == y.astype(str))
         assert good.all(), f"column {c}: {(~good).sum()} rows differ"

@@ -90,8 +90,21 @@ def _lower_medians(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def typical_runtime(readings: DataFrame) -> DataFrame:
-    """Per job with a start: number of earlier finished peers and their lower-median run time."""
+def _sweep_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Sweep every peer key of one hash bucket; keys never mix."""
+    parts = [_lower_medians(g) for _, g in pdf.groupby(list(PEER_KEY), sort=False, dropna=False)]
+    if not parts:
+        return pd.DataFrame({"cluster": [], "jid": [], "start_time": [], "n_history": [], "typical_runtime_min": []})
+    return pd.concat(parts, ignore_index=True)
+
+
+def typical_runtime(readings: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Per job with a start: number of earlier finished peers and their lower-median run time.
+
+    Peer keys are hashed into ``buckets`` groups (default: the shuffle
+    partition count) so that many small keys share one Python call; each
+    key is still swept on its own.
+    """
     jobs = job_runtimes(readings).where(F.col("start_time").isNotNull())
     micros = lambda c: F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})").cast("double")
     rows = jobs.select(
@@ -100,7 +113,9 @@ def typical_runtime(readings: DataFrame) -> DataFrame:
     )
     ship_package(readings.sparkSession)
     keyed = rows.where(F.col("account").isNotNull() & F.col("queue").isNotNull() & F.col("ncores").isNotNull())
-    swept = keyed.groupBy(*PEER_KEY).applyInPandas(_lower_medians, _OUT)
+    n = buckets or int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64(*PEER_KEY), F.lit(n)).alias("_bucket")
+    swept = keyed.select("*", bucket).groupBy("_bucket").applyInPandas(_sweep_bucket, _OUT)
     alone = rows.where(F.col("account").isNull() | F.col("queue").isNull() | F.col("ncores").isNull()).select(
         "cluster", "jid", "start_time", F.lit(0).cast("long").alias("n_history"), F.lit(None).cast("double").alias("typical_runtime_min")
     )

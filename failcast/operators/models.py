@@ -213,7 +213,7 @@ def save_models(spark: SparkSession, fitted: Sequence[ClusterModel], folder: str
     """Save each cluster's model under ``folder/model/<cluster>`` and the manifests as JSON."""
     for m in fitted:
         if m.model is not None:
-            m.model.write().overwrite().save(f"{folder}/model/{m.cluster}")
+            m.model.write().save(f"{folder}/model/{m.cluster}")
     manifest_frame(spark, fitted).coalesce(1).write.mode("errorifexists").json(f"{folder}/manifest")
 
 

@@ -116,12 +116,7 @@ class ForecastRun:
             fitted = models.train_and_evaluate(split, self.clusters(), self.params)
             attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
             models.save_models(self.spark, fitted, attempt)
-            fs, target, jvm = store._hadoop_fs(self.spark, path)
-            fs.create(jvm.org.apache.hadoop.fs.Path(f"{attempt}/_STAGE_DONE"), True).close()
-            if fs.exists(target):
-                fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{path}.retired-{uuid.uuid4().hex[:12]}"))
-            if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), target):
-                raise OSError(f"could not publish models at {path}")
+            store.publish_folder(self.spark, attempt, path)
         return models.load_models(self.spark, path)
 
     def manifest(self) -> DataFrame:

@@ -58,47 +58,41 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{_DONE}")
 
 
+def _rename_into_place(spark: SparkSession, attempt: str, path: str) -> None:
+    fs, target, jvm = _hadoop_fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{attempt}/{_DONE}"), True).close()
+    if fs.exists(target):
+        raise FileExistsError(f"{path} already exists; stage outputs are never replaced in place")
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), target):
+        raise OSError(f"could not publish {attempt} as {path}")
+
+
 def publish(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` to ``path`` atomically.
 
     The rows go to a sibling attempt folder first; once the write succeeded
-    a marker file is added and the folder is renamed into place. An older
-    complete output at ``path`` is moved aside and removed only after the
-    new one is in place; these are folders this function made itself.
+    a marker file is added and the folder is renamed to ``path``. A reader
+    therefore sees either nothing or the complete output. An existing
+    ``path`` is never overwritten or removed.
     """
-    fs, target, jvm = _hadoop_fs(spark, path)
     attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(attempt)
-    attempt_path = jvm.org.apache.hadoop.fs.Path(attempt)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{attempt}/{_DONE}"), True).close()
-    retired = None
-    if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{path}.retired-{uuid.uuid4().hex[:12]}")
-        if not fs.rename(target, retired):
-            raise OSError(f"could not move aside {path}")
-    if not fs.rename(attempt_path, target):
-        raise OSError(f"could not publish {attempt} as {path}")
-    if retired is not None:
-        fs.delete(retired, True)
+    _rename_into_place(spark, attempt, path)
+
+
+def publish_folder(spark: SparkSession, attempt: str, path: str) -> None:
+    """Publish a folder that the caller filled itself (for example saved models) at ``path``."""
+    _rename_into_place(spark, attempt, path)
 
 
 def publish_json(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Like :func:`publish`, for small JSON outputs such as model manifests."""
-    fs, target, jvm = _hadoop_fs(spark, path)
     attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
     df.coalesce(1).write.mode("errorifexists").json(attempt)
-    fs.create(jvm.org.apache.hadoop.fs.Path(f"{attempt}/{_DONE}"), True).close()
-    retired = None
-    if fs.exists(target):
-        retired = jvm.org.apache.hadoop.fs.Path(f"{path}.retired-{uuid.uuid4().hex[:12]}")
-        fs.rename(target, retired)
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), target):
-        raise OSError(f"could not publish {attempt} as {path}")
-    if retired is not None:
-        fs.delete(retired, True)
+    _rename_into_place(spark, attempt, path)
 
 
 def write_single_csv(spark: SparkSession, df: DataFrame, path: str) -> str:
@@ -141,6 +135,7 @@ __all__ = [
     "is_complete",
     "publish",
     "publish_json",
+    "publish_folder",
     "write_single_csv",
     "local_path",
     "list_names",

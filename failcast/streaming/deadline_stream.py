@@ -167,9 +167,10 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         hosts.update(h for h in pdf["host"].dropna())
         x = pdf["_x"].to_numpy(dtype="float64")
         for k, s in enumerate(config.SIGNALS):
-            y = pdf[s]
-            present = y.notna().to_numpy()
-            _merge(st["stats"], k, x[present], y.to_numpy(dtype="float64", na_value=np.nan)[present])
+            # NULL and NaN both arrive as NaN in pandas; the flag computed in
+            # Spark tells them apart, so NaN readings keep their NaN semantics.
+            present = ~pdf[f"_null_{s}"].to_numpy(dtype=bool)
+            _merge(st["stats"], k, x[present], pdf[s].to_numpy(dtype="float64", na_value=np.nan)[present])
     st["hosts"] = sorted(hosts)
     state.update(tuple(st[f] for f in STATE_SCHEMA.fieldNames()))
     if st["deadline_ms"] is not None:
@@ -184,6 +185,7 @@ def deadline_closed_stream(readings: DataFrame, pct: float = config.WINDOW_PCT,
     k = window_micros_per_minute(pct)
     windowed = profiles.early_window_readings(readings, pct).select(
         "cluster", "jid", "host", "timelimit", "nhosts", "ncores", "account", "queue", *config.SIGNALS,
+        *[F.col(s).isNull().alias(f"_null_{s}") for s in config.SIGNALS],
         F.col("time").cast("timestamp").alias("_event"),
         epoch_seconds("time").alias("_x"),
         F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', start_time)").alias("_start_us"),

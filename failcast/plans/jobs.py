@@ -188,7 +188,9 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlation_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    return correlation.correlation_study(build_labelled_profiles(spark, data_dir))
+    """The full correlation ranking (every eligible feature), stored and returned."""
+    ranking = correlation.correlation_study(build_labelled_profiles(spark, data_dir))
+    return tables.materialize(spark, ranking, "correlation-ranking")
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,7 +233,11 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
             log.info("cluster %s: %d profiles %s", r["cluster"], r["n_rows"], r["part"])
     split = parts.where(F.col("part").isin("train", "val")).withColumnRenamed("part", "split")
     ranges = tables.split_ranges(spark, data_dir)
-    splits.warn_health(splits.validation_health(split, ranges).collect())
+    splits.warn_health(splits.validation_health(split, ranges).collect())  # one row per cluster
+    profile_cols = profiles.profile_columns(True)
+    for name in ("train", "val"):
+        rows = split.where(F.col("split") == name).select(*profile_cols, "source")
+        store.publish(spark, rows, store.fresh_dir(spark, f"split-{name}"), partition_by=("cluster",))
     return split.select("cluster", "jid", "split", "source", "start_time", "label")
 
 
@@ -343,8 +349,10 @@ def standin_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assemble_with_standin_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stand-in assembly, written as one headed CSV file and returned from it."""
+    """Stand-in assembly, checked for exact coverage, then written as one headed CSV file."""
     preds = tables.materialize(spark, standin_predictions(spark, data_dir), "standin-predictions")
+    check = predictions.coverage_check(tables.required_ids(spark, data_dir), preds).collect()  # one row per cluster
+    predictions.require_full_coverage(check)
     path = store.fresh_dir(spark, "standin-predictions-csv") + ".csv"
     store.write_single_csv(spark, preds.select("row_id", "failure_probability"), path)
     return preds.select("row_id", "failure_probability")

@@ -8,6 +8,7 @@ them back.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,14 +118,23 @@ def class_weighted_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_sweep_evaluation(spark: SparkSession, data_dir: str, pcts=config.SWEEP_PCTS) -> DataFrame:
-    """Split, train and evaluate at each window percentage; mark the best window per cluster."""
-    rows = []
-    for p in pcts:
+    """Split, train and evaluate at each window percentage; mark the best window per cluster.
+
+    The windows are independent runs; they are fitted concurrently (each fit
+    is itself distributed), and each saves its own models and manifests.
+    """
+
+    def one(p: float) -> list[tuple]:
         run = ForecastRun(spark, data_dir, pct=p)
         gate = run.split_parts().groupBy("cluster").agg(F.first("source", ignorenulls=True).alias("source"))
         src = {r["cluster"]: r["source"] for r in gate.collect()}  # one row per cluster
-        for r in run.manifest().collect():  # one row per cluster; manifests are saved in the run folder
-            rows.append((float(p), r["cluster"], src.get(r["cluster"], "fallback"), r["n_train"], r["n_val"], r["val_auprc"]))
+        return [
+            (float(p), r["cluster"], src.get(r["cluster"], "fallback"), r["n_train"], r["n_val"], r["val_auprc"])
+            for r in run.manifest().collect()  # one row per cluster
+        ]
+
+    with ThreadPoolExecutor(max_workers=len(pcts)) as pool:
+        rows = [row for part in pool.map(one, pcts) for row in part]
     df = spark.createDataFrame(rows, "window_pct double, cluster string, source string, n_train long, n_val long, val_auprc double")
     from pyspark.sql import Window
 
@@ -138,13 +148,22 @@ SEARCH_GRID = ((100, 3, 0.1), (100, 6, 0.1), (config.GBT_TREES, config.GBT_DEPTH
 
 
 def hyperparameter_search(spark: SparkSession, data_dir: str, grid=SEARCH_GRID) -> DataFrame:
-    """Validation AP of each candidate setting per cluster, on the time split; best marked."""
-    rows = []
-    for trees, depth, step in grid:
-        params = models.BoostParams(trees=trees, depth=depth, step=step)
-        run = ForecastRun(spark, data_dir, params=params)
-        for r in run.manifest().collect():  # one row per cluster
-            rows.append((r["cluster"], trees, depth, float(step), r["n_train"], r["n_val"], r["val_auprc"]))
+    """Validation AP of each candidate setting per cluster, on the time split; best marked.
+
+    Candidates are fitted concurrently; each is a run of its own with saved
+    models and manifests, so a repeated search reuses finished candidates.
+    """
+
+    def one(candidate) -> list[tuple]:
+        trees, depth, step = candidate
+        run = ForecastRun(spark, data_dir, params=models.BoostParams(trees=trees, depth=depth, step=step))
+        return [
+            (r["cluster"], trees, depth, float(step), r["n_train"], r["n_val"], r["val_auprc"])
+            for r in run.manifest().collect()  # one row per cluster
+        ]
+
+    with ThreadPoolExecutor(max_workers=len(grid)) as pool:
+        rows = [row for part in pool.map(one, grid) for row in part]
     df = spark.createDataFrame(
         rows, "cluster string, trees int, depth int, step double, n_train long, n_val long, val_auprc double"
     )

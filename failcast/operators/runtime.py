@@ -1,28 +1,24 @@
 """Typical run time of similar earlier jobs, and profiles over windows sized by it.
 
-Readings are first collapsed to one row per job. Jobs are then grouped by
-their peer key (cluster, account, queue, cores); within a key, jobs are
-swept in time order: every job that ended before a job's start joins the
-running multiset, whose lower median is read off two heaps. The sweep is a
-grouped-map over per-job rows (never readings), each key in its own group.
+Readings are first collapsed to one row per job. A job's peers share its
+cluster, account, queue and core count and ended before it started; the
+lower median of their run times comes from an exact order-statistic
+computation that splits every peer key into bounded tasks.
 """
 
 from __future__ import annotations
 
-import heapq
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failcast import config
-from failcast.functions.columns import nan_to_null, window_micros_per_minute
+from failcast.functions.columns import window_micros_per_minute
 from failcast.operators import profiles
-from failcast.session import ship_package
+from failcast.operators.peer_median import prefix_lower_medians
 
 PEER_KEY = ("cluster", "account", "queue", "ncores")
-_OUT = "cluster string, jid string, start_time timestamp_ntz, n_history long, typical_runtime_min double"
 
 
 def job_runtimes(readings: DataFrame) -> DataFrame:
@@ -39,89 +35,29 @@ def job_runtimes(readings: DataFrame) -> DataFrame:
     )
 
 
-def _lower_medians(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sweep one peer group: for each job, count and lower median of peers that ended before it started."""
-    starts = pdf["_s"].to_numpy()
-    ends = pdf["_e"].to_numpy(dtype="float64", na_value=np.nan)
-    runs = pdf["runtime_min"].to_numpy(dtype="float64", na_value=np.nan)
-    has_end = ~np.isnan(ends) & ~np.isnan(runs)
-    end_order = np.argsort(np.where(has_end, ends, np.inf), kind="stable")
-    n_ends = int(has_end.sum())
-    query_order = np.argsort(starts, kind="stable")
-    low: list[float] = []  # max-heap (negated) of the lower half
-    high: list[float] = []  # min-heap of the upper half
-    added = np.zeros(len(pdf), dtype=bool)
-    counts = np.zeros(len(pdf), dtype="int64")
-    medians = np.full(len(pdf), np.nan)
-    i = 0
-    for q in query_order:
-        t = starts[q]
-        while i < n_ends and ends[end_order[i]] < t:
-            j = end_order[i]
-            v = runs[j]
-            if low and v > -low[0]:
-                heapq.heappush(high, v)
-            else:
-                heapq.heappush(low, -v)
-            if len(low) > len(high) + 1:
-                heapq.heappush(high, -heapq.heappop(low))
-            elif len(high) > len(low):
-                heapq.heappush(low, -heapq.heappop(high))
-            added[j] = True
-            i += 1
-        n = len(low) + len(high)
-        if added[q]:
-            # The job itself ended before it started (clock error): it is no peer of itself.
-            rest = sorted([-x for x in low] + high)
-            rest.remove(runs[q])
-            counts[q] = len(rest)
-            medians[q] = rest[(len(rest) + 1) // 2 - 1] if rest else np.nan
-        else:
-            counts[q] = n
-            medians[q] = -low[0] if n else np.nan
-    return pd.DataFrame(
-        {
-            "cluster": pdf["cluster"],
-            "jid": pdf["jid"],
-            "start_time": pdf["start_time"],
-            "n_history": counts,
-            "typical_runtime_min": medians,
-        }
-    )
-
-
-def _sweep_bucket(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Sweep every peer key of one hash bucket; keys never mix."""
-    parts = [_lower_medians(g) for _, g in pdf.groupby(list(PEER_KEY), sort=False, dropna=False)]
-    if not parts:
-        return pd.DataFrame({"cluster": [], "jid": [], "start_time": [], "n_history": [], "typical_runtime_min": []})
-    return pd.concat(parts, ignore_index=True)
-
-
-def typical_runtime(readings: DataFrame, buckets: int | None = None) -> DataFrame:
+def typical_runtime(readings: DataFrame) -> DataFrame:
     """Per job with a start: number of earlier finished peers and their lower-median run time.
 
-    Peer keys are hashed into ``buckets`` groups (default: the shuffle
-    partition count) so that many small keys share one Python call; each
-    key is still swept on its own.
+    Peers share cluster, account, queue and core count (all non-NULL) and
+    ended strictly before the job started. The order statistic is computed
+    exactly by :func:`failcast.operators.peer_median.prefix_lower_medians`,
+    which never holds a whole peer key in one task.
     """
     jobs = job_runtimes(readings).where(F.col("start_time").isNotNull())
     micros = lambda c: F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})").cast("double")
     rows = jobs.select(
-        "cluster", "jid", "account", "queue", "ncores", "start_time", "runtime_min",
-        micros("start_time").alias("_s"), micros("end_time").alias("_e"),
+        "cluster", "jid", "account", "queue", "ncores", "start_time",
+        micros("start_time").alias("s"), micros("end_time").alias("e"), F.col("runtime_min").alias("r"),
     )
-    ship_package(readings.sparkSession)
-    keyed = rows.where(F.col("account").isNotNull() & F.col("queue").isNotNull() & F.col("ncores").isNotNull())
-    n = buckets or int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(F.xxhash64(*PEER_KEY), F.lit(n)).alias("_bucket")
-    swept = keyed.select("*", bucket).groupBy("_bucket").applyInPandas(_sweep_bucket, _OUT)
-    alone = rows.where(F.col("account").isNull() | F.col("queue").isNull() | F.col("ncores").isNull()).select(
-        "cluster", "jid", "start_time", F.lit(0).cast("long").alias("n_history"), F.lit(None).cast("double").alias("typical_runtime_min")
+    has_key = F.col("account").isNotNull() & F.col("queue").isNotNull() & F.col("ncores").isNotNull()
+    medians = prefix_lower_medians(rows.where(has_key).select(*PEER_KEY, "jid", "s", "e", "r"), PEER_KEY)
+    keyed = rows.where(has_key).select("cluster", "jid", "start_time").join(
+        medians.select("cluster", "jid", "n_history", F.col("median").alias("typical_runtime_min")), ["cluster", "jid"]
     )
-    return swept.unionByName(alone).withColumn(
-        "typical_runtime_min", nan_to_null(F.col("typical_runtime_min"))
+    alone = rows.where(~has_key).select(
+        "cluster", "jid", "start_time", F.lit(0).cast("long").alias("n_history"), F.lit(None).cast("double").alias("typical_runtime_min")
     )
+    return keyed.unionByName(alone)
 
 
 def salted_job_join(readings: DataFrame, per_job: DataFrame, salt: int = 32) -> DataFrame:

@@ -83,3 +83,28 @@ def test_models_score_and_round_trip(spark, sf001):
     manifest = run.manifest().collect()
     assert {m["cluster"] for m in manifest} == {"S", "C", "Anvil"}
     assert all("exitcode" not in m["feature_cols"] for m in manifest)
+
+
+def test_peer_medians_on_a_hot_key(spark):
+    """One key with many jobs, repeated run times and jobs that end before they start (made up)."""
+    import random
+
+    from failcast.operators.peer_median import prefix_lower_medians
+
+    rnd = random.Random(11)
+    rows = []
+    for i in range(600):
+        s = float(rnd.randrange(0, 10_000))
+        r = float(rnd.choice([5, 5, 5, 7, 60, 60, 120, rnd.randrange(1, 500)]))
+        e = s + r if i % 50 else s - 3.0  # every 50th job ends before it starts
+        if i % 97 == 0:
+            e, r = None, None  # no end: never a peer
+        rows.append(("k1", "S", f"j{i}", s, e, r))
+    rows.append(("k2", "S", "lonely", 5.0, None, None))
+    df = spark.createDataFrame(rows, "acct string, cluster string, jid string, s double, e double, r double")
+    got = {r["jid"]: (r["n_history"], r["median"]) for r in prefix_lower_medians(df, ["acct", "cluster"]).collect()}
+    assert len(got) == len(rows)
+    for acct, _, jid, s, _, _ in rows:
+        peers = sorted(p[5] for p in rows if p[0] == acct and p[2] != jid and p[4] is not None and p[5] is not None and p[4] < s)
+        want = peers[(len(peers) + 1) // 2 - 1] if peers else None
+        assert got[jid] == (len(peers), want), jid

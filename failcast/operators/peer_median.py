@@ -90,7 +90,6 @@ def _coarse(pdf: pd.DataFrame) -> pd.DataFrame:
         cnt = pdf["cnt"].to_numpy(dtype="float64", na_value=np.nan)[order]
         self_peer = pdf["self_peer"].to_numpy(dtype=object)[order]
         self_vb = pdf["self_vb"].to_numpy(dtype="float64", na_value=np.nan)[order]
-        vcuts = pdf["vcuts"].to_numpy(dtype=object)[order]
         for a, b in zip(starts, ends):
             k_ = kind[a:b]
             qi = np.flatnonzero(k_ == 0) + a
@@ -103,6 +102,8 @@ def _coarse(pdf: pd.DataFrame) -> pd.DataFrame:
             np.add.at(before, np.searchsorted(buckets, vb[ci].astype("int64")), cnt[ci].astype("int64"))
             pv = np.searchsorted(buckets, vb[pi].astype("int64"))
             pe = e[pi]
+            # Value of each point (even) bucket, from prefix rows or the block's own peers.
+            point = {int(vb[i]): r[i] for i in np.concatenate([ci, pi]) if int(vb[i]) % 2 == 0 and not np.isnan(r[i])}
             for j in qi:
                 counts = before.copy()
                 if len(pi):
@@ -119,7 +120,7 @@ def _coarse(pdf: pd.DataFrame) -> pd.DataFrame:
                     bucket = int(buckets[pos])
                     k_in = k - (int(acc[pos - 1]) if pos > 0 else 0)
                     if bucket % 2 == 0:
-                        answer = float(vcuts[j][bucket // 2])
+                        answer = float(point[bucket])
                     else:
                         fine = bucket
                 out["g"].append(g[j])
@@ -254,10 +255,13 @@ def prefix_lower_medians(jobs: DataFrame, key: Sequence[str]) -> DataFrame:
         .join(counts.select("g", "vb").distinct(), "g")
     )
     running = Window.partitionBy("g", "vb").orderBy("tb").rowsBetween(Window.unboundedPreceding, -1)
+    # A point bucket holds one value (its cut); carry it so answers need no cut lists.
+    point_values = tagged_peers.where(F.col("vb") % 2 == 0).groupBy("g", "vb").agg(F.max("r").alias("pv"))
     prefix = (
         grid.join(counts, ["g", "tb", "vb"], "left")
         .select("g", "tb", "vb", F.coalesce(F.sum("c").over(running), F.lit(0)).alias("cnt"))
         .where(F.col("cnt") > 0)
+        .join(point_values, ["g", "vb"], "left")
     )
 
     # Queries: every job of a key, homed at the open time block containing its start.
@@ -272,23 +276,22 @@ def prefix_lower_medians(jobs: DataFrame, key: Sequence[str]) -> DataFrame:
         ).otherwise(2 * F.size(F.filter(F.col("tcuts"), lambda b: b < F.col("s"))) - 1).cast("int").alias("h"),
         (F.col("e").isNotNull() & F.col("r").isNotNull() & (F.col("e") < F.col("s"))).alias("self_peer"),
         F.when(F.col("vcuts").isNotNull() & F.col("r").isNotNull(), block_of(F.col("r"), F.col("vcuts"))).alias("self_vb"),
-        "vcuts",
     )
     no_peers = queries.where(F.col("h").isNull()).select("g", "jid", F.lit(0).cast("long").alias("n_history"), F.lit(None).cast("double").alias("answer"))
     homed = queries.where(F.col("h").isNotNull())
 
-    schema = "g string, h int, kind int, jid string, s double, r double, self_peer boolean, self_vb int, vcuts array<double>, e double, vb int, cnt long"
-    part_q = homed.select("g", "h", F.lit(0).alias("kind"), "jid", "s", "r", "self_peer", "self_vb", "vcuts",
+    schema = "g string, h int, kind int, jid string, s double, r double, self_peer boolean, self_vb int, e double, vb int, cnt long"
+    part_q = homed.select("g", "h", F.lit(0).alias("kind"), "jid", "s", "r", "self_peer", "self_vb",
                           F.lit(None).cast("double").alias("e"), F.lit(None).cast("int").alias("vb"), F.lit(None).cast("long").alias("cnt"))
     part_p = tagged_peers.where(F.col("tb") % 2 != 0).select(
         "g", F.col("tb").alias("h"), F.lit(1).alias("kind"), "jid", F.lit(None).cast("double").alias("s"), "r",
         F.lit(None).cast("boolean").alias("self_peer"), F.lit(None).cast("int").alias("self_vb"),
-        F.lit(None).cast("array<double>").alias("vcuts"), "e", "vb", F.lit(None).cast("long").alias("cnt"))
+        "e", "vb", F.lit(None).cast("long").alias("cnt"))
+    # Prefix rows use ``r`` for the point value of their bucket.
     part_c = prefix.select(
         "g", F.col("tb").alias("h"), F.lit(2).alias("kind"), F.lit(None).cast("string").alias("jid"),
-        F.lit(None).cast("double").alias("s"), F.lit(None).cast("double").alias("r"), F.lit(None).cast("boolean").alias("self_peer"),
-        F.lit(None).cast("int").alias("self_vb"), F.lit(None).cast("array<double>").alias("vcuts"),
-        F.lit(None).cast("double").alias("e"), "vb", "cnt")
+        F.lit(None).cast("double").alias("s"), F.col("pv").alias("r"), F.lit(None).cast("boolean").alias("self_peer"),
+        F.lit(None).cast("int").alias("self_vb"), F.lit(None).cast("double").alias("e"), "vb", "cnt")
     coarse_in = part_q.unionByName(part_p).unionByName(part_c)
     n_buckets = int(jobs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     coarse = (

@@ -8,8 +8,9 @@ back instead of recomputing it, so a stop at any point leaves no
 half-written or duplicated output.
 
 The run folder is derived from the inputs (paths, sizes and modification
-times of the four tables) and the settings, so any job asking for the same
-forecast over the same data reuses the same finished stages.
+times of the four tables), the settings and the package version, so any job
+asking for the same forecast over the same data reuses the same finished
+stages.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failcast import config
+from failcast import __version__, config
 from failcast.operators import audits, correlation, models, predictions, profiles, splits
 from failcast.plans import tables
 from failcast.sources import store
@@ -40,7 +41,7 @@ def _fingerprint(spark: SparkSession, data_dir: str, extra: dict) -> str:
         if fs.exists(jpath):
             for st in fs.listStatus(jpath):
                 fs_parts.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
-    blob = json.dumps({"inputs": fs_parts, "settings": extra}, sort_keys=True, default=str)
+    blob = json.dumps({"inputs": fs_parts, "settings": extra, "version": __version__}, sort_keys=True, default=str)
     return hashlib.sha1(blob.encode()).hexdigest()[:16]
 
 

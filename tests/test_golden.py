@@ -200,3 +200,28 @@ def test_leakage_guard():
         guard_model_inputs(["ncores", "exitcode"])
     with pytest.raises(ValueError):
         guard_model_inputs(["end_time"])
+
+
+def test_categories_and_missing_features(spark):
+    from failcast.operators import categories, models
+
+    train = spark.createDataFrame(
+        [("S", "1", "b", "q", 0, 1.0), ("S", "2", "007", "q", 1, 2.0), ("S", "3", None, "q", 0, 3.0), ("S", "4", "b", "q", 1, 4.0)],
+        "cluster string, jid string, account string, queue string, label int, ncores double",
+    )
+    levels = categories.category_levels(train)
+    got = {(r["column"], r["level"]): r["level_index"] for r in levels.collect()}
+    assert got == {("account", "007"): 0, ("account", "b"): 1, ("queue", "q"): 0}
+    scoring = spark.createDataFrame([("S", "a", "007"), ("S", "b", "z"), ("S", "c", None), ("S", "d", "7")], "cluster string, jid string, account string")
+    scoring = scoring.withColumn("queue", F.lit("q"))
+    enc = {r["jid"]: r["account_index"] for r in categories.encode_categories(scoring, levels, broadcast_levels=True).collect()}
+    assert enc == {"a": 0, "b": None, "c": None, "d": None}
+    freq = {r["jid"]: r["account_freq"] for r in categories.frequency_encoding(scoring, train).collect()}
+    assert freq == {"a": 0.25, "b": 0.0, "c": None, "d": 0.0}
+
+    params = models.BoostParams(trees=2, depth=2)
+    split = train.withColumn("split", F.lit("train"))
+    fitted = models.train_and_evaluate(split, ["S"], params, features=["ncores", "account"], parallel=False)[0]
+    assert fitted.levels["account"] == ["007", "b"]
+    scored = models.predict(fitted.model, scoring, fitted.features, ("account",)).collect()
+    assert len(scored) == 4 and all(0.0 <= r["probability"] <= 1.0 for r in scored)

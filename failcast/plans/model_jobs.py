@@ -90,9 +90,9 @@ def model_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("all_equal", F.col("n_equal") == F.col("n_scored"))
 
 
-def class_weighted_training(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weighted_training(spark: SparkSession, data_dir: str, params: models.BoostParams | None = None) -> DataFrame:
     """Models with failures weighted by the negative-to-positive ratio of each cluster."""
-    run = ForecastRun(spark, data_dir)
+    run = ForecastRun(spark, data_dir, params=params or models.BoostParams())
     split = run.split()
     train = split.where(F.col("split") == "train")
     counts = train.groupBy("cluster").agg(

@@ -150,19 +150,22 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         st.update(n_rows=0, hosts=[], stats=_empty_stats())
     hosts = set(st["hosts"])
 
-    def smallest(cur, values):
+    def smallest(cur, values, whole=True):
         v = values.dropna()
         if v.empty:
             return cur
-        m = v.min()
+        # A column with NULLs arrives as float64; state fields are longs, so keep integers.
+        m = int(v.min()) if whole else v.min()
         return m if cur is None else min(cur, m)
 
     for pdf in batches:
         st["deadline_ms"] = smallest(st["deadline_ms"], pdf["_deadline_ms"])
         st["start_us"] = smallest(st["start_us"], pdf["_start_us"])
         st["submit_us"] = smallest(st["submit_us"], pdf["_submit_us"])
-        for c in ("timelimit", "nhosts", "ncores", "account", "queue"):
+        for c in ("timelimit", "nhosts", "ncores"):
             st[c] = smallest(st[c], pdf[c])
+        for c in ("account", "queue"):
+            st[c] = smallest(st[c], pdf[c], whole=False)
         st["n_rows"] += len(pdf)
         hosts.update(h for h in pdf["host"].dropna())
         x = pdf["_x"].to_numpy(dtype="float64")

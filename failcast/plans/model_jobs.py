@@ -117,7 +117,9 @@ def class_weighted_training(spark: SparkSession, data_dir: str, params: models.B
     return spark.createDataFrame(out, "cluster string, n_train long, n_pos long, pos_weight double, val_auprc double")
 
 
-def window_sweep_evaluation(spark: SparkSession, data_dir: str, pcts=config.SWEEP_PCTS) -> DataFrame:
+def window_sweep_evaluation(
+    spark: SparkSession, data_dir: str, pcts=config.SWEEP_PCTS, params: models.BoostParams | None = None
+) -> DataFrame:
     """Split, train and evaluate at each window percentage; mark the best window per cluster.
 
     The windows are independent runs; they are fitted concurrently (each fit
@@ -125,7 +127,7 @@ def window_sweep_evaluation(spark: SparkSession, data_dir: str, pcts=config.SWEE
     """
 
     def one(p: float) -> list[tuple]:
-        run = ForecastRun(spark, data_dir, pct=p)
+        run = ForecastRun(spark, data_dir, pct=p, params=params or models.BoostParams())
         gate = run.split_parts().groupBy("cluster").agg(F.first("source", ignorenulls=True).alias("source"))
         src = {r["cluster"]: r["source"] for r in gate.collect()}  # one row per cluster
         return [

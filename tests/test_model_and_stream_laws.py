@@ -87,3 +87,36 @@ def test_deadline_stream_agrees_with_batch(spark, data_root):
     for c in profiles.signal_feature_names() + ["n_hosts_in_window", "wait_time_sec"]:
         x, y = got[c].astype(float).to_numpy(), same[c].astype(float).to_numpy()
         assert np.allclose(x, y, rtol=1e-6, atol=1e-9, equal_nan=True), c
+
+
+def test_window_sweep_evaluation_sizes_follow_the_split(spark, sf001):
+    from failcast.operators import splits
+    from failcast.plans import model_jobs
+
+    params = models.BoostParams(trees=2, depth=2)
+    got = model_jobs.window_sweep_evaluation(spark, sf001, pcts=(5.0, 20.0), params=params).collect()
+    ranges = tables.split_ranges(spark, sf001)
+    readings = tables.labelled_readings(spark, sf001)
+    for pct in (5.0, 20.0):
+        parts = splits.assign_parts(profiles.labelled_profiles(readings, pct), ranges)
+        sizes = {(r["cluster"], r["part"]): r["count"] for r in parts.groupBy("cluster", "part").count().collect()}
+        for r in [g for g in got if g["window_pct"] == pct]:
+            assert r["n_train"] == sizes.get((r["cluster"], "train"), 0)
+            assert r["n_val"] == sizes.get((r["cluster"], "val"), 0)
+    for cluster in {g["cluster"] for g in got}:
+        rows = [g for g in got if g["cluster"] == cluster]
+        assert sum(g["best"] for g in rows) == (1 if any(g["val_auprc"] is not None for g in rows) else 0)
+
+
+def test_hyperparameter_search_marks_one_best(spark, sf001):
+    from failcast.plans import model_jobs
+
+    got = model_jobs.hyperparameter_search(spark, sf001, grid=((2, 2, 0.1), (3, 2, 0.1))).collect()
+    for cluster in {g["cluster"] for g in got}:
+        rows = [g for g in got if g["cluster"] == cluster]
+        assert len(rows) == 2
+        best = [g for g in rows if g["best"]]
+        defined = [g["val_auprc"] for g in rows if g["val_auprc"] is not None]
+        assert len(best) == (1 if defined else 0)
+        if defined:
+            assert best[0]["val_auprc"] == max(defined)

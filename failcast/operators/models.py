@@ -12,7 +12,6 @@ the (few) clusters.
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -251,11 +250,3 @@ def score_profiles(
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def evaluation_rows(fitted: Sequence[ClusterModel]) -> list[tuple]:
-    return [(m.cluster, m.features, m.levels, m.n_train, m.n_val, m.val_auprc) for m in fitted]
-
-
-def manifest_json(m: ClusterModel) -> str:
-    return json.dumps({"cluster": m.cluster, "feature_cols": m.features, "categorical_levels": m.levels, "val_auprc": m.val_auprc})

@@ -37,7 +37,7 @@ def _fingerprint(spark: SparkSession, data_dir: str, extra: dict) -> str:
     fs_parts = []
     for name in INPUTS:
         path = f"{data_dir}/{name}.parquet"
-        fs, jpath, _ = store._hadoop_fs(spark, path)
+        fs, jpath, _ = store.hadoop_fs(spark, path)
         if fs.exists(jpath):
             for st in fs.listStatus(jpath):
                 fs_parts.append((str(st.getPath()), st.getLen(), st.getModificationTime()))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from failcast import config
 from failcast.functions.columns import standin_score
-from failcast.operators import audits, categories, correlation, metrics, predictions, profiles, splits
+from failcast.operators import audits, categories, correlation, metrics, models, predictions, profiles, splits
 from failcast.plans import tables
 from failcast.sources import store
 
@@ -203,9 +203,7 @@ def watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled profiles projected onto the model inputs, keys and label in front."""
-    from failcast.operators.models import model_input_table
-
-    return model_input_table(build_labelled_profiles(spark, data_dir))
+    return models.model_input_table(build_labelled_profiles(spark, data_dir))
 
 
 # ------------------------------------------------------------------- splits

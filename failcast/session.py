@@ -38,7 +38,7 @@ def ship_package(spark: SparkSession) -> None:
     digest = hashlib.sha1(data).hexdigest()[:12]
     path = f"{store.work_root(spark)}/failcast/code/failcast-{digest}.zip"
     if not store.exists(spark, path):
-        fs, jpath, _ = store._hadoop_fs(spark, path)
+        fs, jpath, _ = store.hadoop_fs(spark, path)
         out = fs.create(jpath, True)
         out.write(bytearray(data))
         out.close()

@@ -19,7 +19,8 @@ log = logging.getLogger("failcast")
 _DONE = "_STAGE_DONE"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """Hadoop file system, path object and JVM view for ``path`` (renames, markers, listings)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -49,7 +50,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _hadoop_fs(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -59,7 +60,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def _rename_into_place(spark: SparkSession, attempt: str, path: str) -> None:
-    fs, target, jvm = _hadoop_fs(spark, path)
+    fs, target, jvm = hadoop_fs(spark, path)
     fs.create(jvm.org.apache.hadoop.fs.Path(f"{attempt}/{_DONE}"), True).close()
     if fs.exists(target):
         raise FileExistsError(f"{path} already exists; stage outputs are never replaced in place")
@@ -102,7 +103,7 @@ def write_single_csv(spark: SparkSession, df: DataFrame, path: str) -> str:
     required id, and the consumer wants exactly one file. The rows are
     gathered into one write task, not onto the driver.
     """
-    fs, target, jvm = _hadoop_fs(spark, path)
+    fs, target, jvm = hadoop_fs(spark, path)
     attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
     df.coalesce(1).write.mode("errorifexists").option("header", "true").csv(attempt)
     parts = [s.getPath() for s in fs.listStatus(jvm.org.apache.hadoop.fs.Path(attempt)) if s.getPath().getName().startswith("part-")]
@@ -122,13 +123,14 @@ def local_path(path: str) -> str:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath, _ = _hadoop_fs(spark, path)
+    fs, jpath, _ = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
 
 
 __all__ = [
+    "hadoop_fs",
     "work_root",
     "fresh_dir",
     "exists",

@@ -8,7 +8,6 @@ computation that splits every peer key into bounded tasks.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 

@@ -141,3 +141,13 @@ def cluster_rules_from_ranges(ranges_rows: Sequence) -> tuple[tuple[tuple[str, s
     if len(defaults) != 1:
         raise ValueError("exactly one cluster must have no file suffix")
     return with_suffix, defaults[0]
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Headed CSV with a declared schema: no type inference, so codes such as ``007`` stay text."""
+    return spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(path)
+
+
+def read_required_ids_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Required ids delivered as CSV (``row_id`` and a placeholder probability)."""
+    return read_csv(spark, path, REQUIRED_IDS_SCHEMA)

@@ -96,3 +96,21 @@ def test_upsert_deletes_jobs_that_stop_qualifying(spark):
     spark.createDataFrame([row("1", "CANCELLED by 7", 2, "b_S.parquet")], TELEMETRY_SCHEMA).coalesce(1).write.parquet(f"{landing}/f2")
     profiles_stream.start_labelled_profile_upserts(spark, landing, table).awaitTermination()
     assert sorted(r["jid"] for r in profiles_stream.read_profiles(spark, table, True).collect()) == ["2"]
+
+
+def test_csv_round_trip_keeps_codes_as_text(spark):
+    """Prediction CSV written as one file and read back with a declared schema (made-up ids)."""
+    from failcast.sources import store
+    from failcast.sources.telemetry import read_csv, read_required_ids_csv
+
+    df = spark.createDataFrame([("S_007", 0.25), ("C_1", 0.5), ("Anvil_60000001", None)], "row_id string, failure_probability double")
+    path = tempfile.mkdtemp(prefix="csv-") + "/predictions.csv"
+    store.write_single_csv(spark, df, path)
+    with open(path) as fh:
+        assert fh.readline().strip() == "row_id,failure_probability"
+    back = read_required_ids_csv(spark, path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+    accounts = spark.createDataFrame([("007",), ("b",)], "account string")
+    apath = tempfile.mkdtemp(prefix="csv-") + "/accounts.csv"
+    store.write_single_csv(spark, accounts, apath)
+    assert {r["account"] for r in read_csv(spark, apath, accounts.schema).collect()} == {"007", "b"}

@@ -6,6 +6,7 @@ import datetime as dt
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from failcast.operators import profiles
 from failcast.sources.telemetry import TELEMETRY_SCHEMA, with_cluster
@@ -92,3 +93,57 @@ def test_cluster_changes_stay_in_their_cluster(spark):
     rows.append(_row({"jid": "1", "file": "a_S.parquet", "minute": 2, "host": "h2", "value": 9.0, "state": "COMPLETED"}))
     after = {r["cluster"]: r for r in profiles.labelled_profiles(with_cluster(spark.createDataFrame(rows, TELEMETRY_SCHEMA))).collect()}
     assert after["C"] == before["C"] and after["S"] != before["S"]
+
+
+def test_training_precedes_validation(spark, sf001):
+    from failcast.plans import jobs
+
+    split = jobs.final_split(spark, sf001)
+    rows = split.groupBy("cluster").agg(
+        F.max(F.when(F.col("split") == "train", F.col("start_time"))).alias("last_train"),
+        F.min(F.when(F.col("split") == "val", F.col("start_time"))).alias("first_val"),
+    ).collect()
+    assert rows
+    for r in rows:
+        if r["last_train"] is not None and r["first_val"] is not None:
+            assert r["last_train"] < r["first_val"]
+
+
+def test_labelled_and_unlabelled_profiles_agree(spark, sf001):
+    """Jobs whose readings all carry a kept outcome get the same features either way."""
+    from failcast.plans import tables
+
+    readings = tables.labelled_readings(spark, sf001)
+    clean = readings.groupBy("cluster", "jid").agg(
+        F.count_if(F.col("exitcode").isNull() | (F.col("exitcode") == "CANCELLED")).alias("bad")
+    ).where("bad = 0").select("cluster", "jid")
+    lab = profiles.labelled_profiles(readings).join(clean, ["cluster", "jid"])
+    unl = profiles.unlabelled_profiles(readings.drop("exitcode", "end_time")).join(clean, ["cluster", "jid"])
+    cols = profiles.profile_columns(False)
+    a = lab.select(*cols).toPandas().sort_values(["cluster", "jid"]).reset_index(drop=True)
+    b = unl.join(lab.select("cluster", "jid"), ["cluster", "jid"]).select(*cols).toPandas().sort_values(["cluster", "jid"]).reset_index(drop=True)
+    assert len(a) == len(b) > 0
+    for c in cols:
+        if a[c].dtype.kind == "f":
+            assert (((a[c] - b[c]).abs() <= 1e-9 * (1 + a[c].abs())) | (a[c].isna() & b[c].isna())).all(), c
+        else:
+            assert (a[c].astype(str) == b[c].astype(str)).all(), c
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from([0.1, 0.2, 0.25, 0.5, 0.9, 0.95]), st.integers(0, 1)), min_size=1, max_size=40))
+def test_average_precision_matches_direct_computation(spark, pairs):
+    from failcast.operators import metrics
+
+    scored = spark.createDataFrame([("S", s, y) for s, y in pairs], "cluster string, score double, label int")
+    got = metrics.average_precision(scored, spark.createDataFrame([("S",)], "cluster string"), buckets=4).collect()[0]["ap"]
+    pos = sum(y for _, y in pairs)
+    if pos == 0 or pos == len(pairs):
+        assert got is None
+        return
+    total = 0.0
+    for s in sorted({s for s, _ in pairs}, reverse=True):
+        at = [y for t, y in pairs if t == s]
+        above = [y for t, y in pairs if t >= s]
+        total += sum(at) * sum(above) / len(above)
+    assert abs(got - total / pos) < 1e-12

@@ -148,19 +148,22 @@ class ForecastRun:
 
         path = f"{self.root}/predictions"
         if not store.is_complete(self.spark, path):
-            staged = tables.materialize(self.spark, build(), "assembled")
+            # Written once into an attempt folder, checked there, then published by rename.
+            attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
+            build().write.mode("errorifexists").parquet(attempt)
+            staged = self.spark.read.parquet(attempt)
             required = tables.required_ids(self.spark, self.data_dir)
             check = predictions.coverage_check(required, staged).collect()  # one row per cluster
             predictions.require_full_coverage(check)
             nulls = staged.where(F.col("failure_probability").isNull()).count()
             if nulls:
                 raise RuntimeError(f"{nulls} required ids have no probability (cluster without training rows)")
-            store.publish(self.spark, staged, path)
             usage = staged.groupBy("cluster").agg(
                 F.count_if(F.col("origin") == "model").alias("n_model"),
                 F.count_if(F.col("origin") == "fallback").alias("n_fallback"),
             )
             predictions.report_usage(usage.collect())  # one row per cluster
+            store.publish_folder(self.spark, attempt, path)
         return self.spark.read.parquet(path)
 
     def prediction_file(self) -> str:

@@ -73,14 +73,23 @@ def guard_model_inputs(features: Sequence[str], banned: Sequence[str] = (*config
         raise ValueError(f"outcome columns among the model inputs: {leaked}")
 
 
-def _pipeline(features: Sequence[str], categorical: Sequence[str], n_levels: int, params: BoostParams) -> Pipeline:
+def _pipeline(
+    features: Sequence[str], categorical: Sequence[str], n_levels: int, params: BoostParams, nominal: bool = True
+) -> Pipeline:
+    """The cluster's pipeline; with ``nominal=False`` category indices enter as ordered numbers.
+
+    MLlib caps the bin count at the number of training rows, and a
+    categorical split needs a bin per level, so a cluster with fewer rows
+    than levels cannot use categorical splits.
+    """
     numeric = [c for c in features if c not in categorical]
     fill = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {MISSING}) AS `_f_{c}`" for c in numeric)
     stages = [SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__")]
+    used = [c for c in features if c in categorical]
     inputs = []
     for c in features:
         if c in categorical:
-            inputs.append(f"_i_{c}")
+            inputs.append(f"_i_{c}" if nominal else f"_o_{c}")
         else:
             inputs.append(f"_f_{c}")
     if categorical:
@@ -92,6 +101,10 @@ def _pipeline(features: Sequence[str], categorical: Sequence[str], n_levels: int
                 handleInvalid="keep",
             )
         )
+    if used and not nominal:
+        # An arithmetic expression drops the nominal attribute of the index column.
+        ordered = ", ".join(f"`_i_{c}` + 0.0 AS `_o_{c}`" for c in used)
+        stages.append(SQLTransformer(statement=f"SELECT *, {ordered} FROM __THIS__"))
     stages.append(VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep"))
     gbt = GBTClassifier(
         featuresCol="_features",
@@ -121,9 +134,10 @@ def fit_cluster(train: DataFrame, features: Sequence[str], categorical: Sequence
     """Fit one cluster's pipeline; returns the model and its category levels."""
     guard_model_inputs(features)
     levels = _levels(train, categorical)
-    n_levels = max([len(v) for v in levels.values()] or [0])
-    pipe = _pipeline(features, categorical, n_levels, params)
+    n_levels = max([len(v) for v in levels.values() if v is not None] or [0])
     n_rows = train.count()
+    # Levels plus the shared "missing" index must fit in the (row-capped) bin count.
+    pipe = _pipeline(features, categorical, n_levels, params, nominal=n_rows >= n_levels + 1)
     # Few rows per task keep tiny fits from paying scheduling costs on idle
     # partitions; large training sets keep one partition per ``rows_per_partition``.
     parts = max(1, -(-n_rows // params.rows_per_partition))

@@ -225,3 +225,16 @@ def test_categories_and_missing_features(spark):
     assert fitted.levels["account"] == ["007", "b"]
     scored = models.predict(fitted.model, scoring, fitted.features, ("account",)).collect()
     assert len(scored) == 4 and all(0.0 <= r["probability"] <= 1.0 for r in scored)
+
+
+def test_tiny_cluster_with_many_levels_still_trains(spark):
+    """Fewer training rows than account levels (made-up rows)."""
+    from failcast.operators import models
+
+    rows = [("S", str(i), f"acct{i}", "q", i % 2, float(i), "train") for i in range(4)]
+    rows.append(("S", "9", "acct9", "q", 1, 2.0, "val"))
+    split = spark.createDataFrame(rows, "cluster string, jid string, account string, queue string, label int, ncores double, split string")
+    fitted = models.train_and_evaluate(split, ["S"], models.BoostParams(trees=2, depth=2), features=["ncores", "account"], parallel=False)[0]
+    assert fitted.model is not None and fitted.n_train == 4
+    probs = [r["probability"] for r in models.predict(fitted.model, split, fitted.features, ("account",)).collect()]
+    assert all(0.0 <= p <= 1.0 for p in probs)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failcast.llm import decontamination, packing, pii, quality_classifier, secret_scan, simhash
+from failcast.llm import decontamination, fertility, packing, pii, ppm, quality_classifier, secret_scan, simhash, token_counts, url_filter
 from failcast.llm.tables import read_table
 
 
@@ -39,3 +39,23 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     groups = simhash.group_documents(read_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every document passes the simple rules and suits a public tokenizer's vocabulary."""
+    return fertility.judge_documents(read_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and tokens of every document."""
+    return token_counts.count_tokens(read_table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's text is, learnt from those that aren't held out."""
+    return ppm.score_documents(read_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page is allowed or blocked, by a rule or through its aliases."""
+    return url_filter.judge_pages(read_table(spark, folder, "pages"))

@@ -21,37 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failcast.llm.tables import stored, text_bytes
+from failcast.llm.words import word_bpe
 from failcast.session import ship_package
 
-_KNOWN_WORDS = 1_000_000
 #: Pieces on an island, solutions on it, crossovers in an epoch, sequences passed on, and sequences reopened at the end.
 ISLAND, POPULATION, CROSSOVERS, MIGRANTS, REOPENED = 8192, 4, 8, 64, 2
 
 
-class WordTokenizer:
-    """Token ids of texts, for tokenizers whose tokens never span white space.
-
-    Such a text's ids are those of its words in a row, so each distinct word is encoded once per task.
-    """
-
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[bytes, bytes] = {}
-
-    def ids(self, text: bytes) -> bytes:
-        """The ids as little-endian unsigned 32-bit numbers."""
-        words = text.split()
-        new = list({w for w in words if w not in self._known})
-        if len(self._known) + len(new) > _KNOWN_WORDS:
-            self._known.clear()
-            new = list(set(words))
-        for word, encoded in zip(new, self._tokenizer.encode_batch([w.decode("utf-8", "replace") for w in new], add_special_tokens=False)):
-            self._known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(self._known.__getitem__, words))
-
-
 class Packing:
     """Pieces in sequences of limited capacity, with best-fit insertion."""
 
@@ -217,11 +193,11 @@ def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -
     """Every document's pieces, stored: ``piece_id``, ``doc_id``, ``piece``, ``start``, ``length``, ``token_ids``."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, end = WordTokenizer(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokenizer.ids(text) + end
+            for doc, (_, ids) in zip(batch["doc_id"], word_bpe(tokenizer_path).texts(batch["text"])):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc, piece, at // 4, len(part) // 4, part))

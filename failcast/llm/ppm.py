@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from failcast.llm.tables import stored, text_bytes
 from failcast.session import ship_package
 
-ORDER = 4
+ORDER = 5
 #: Ends a text and fills the context before its start; UTF-8 never has this byte.
 END = b"\xff"
 _PART = 1 << 20

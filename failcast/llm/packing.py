@@ -17,7 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from failcast.llm.tables import stored, text_bytes
@@ -219,14 +219,18 @@ def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity:
     other columns are ignored. ``tokenizer_path`` must exist on every executor and defaults
     to the word tokenizer in the folder that TOKENIZER_DIR names.
     """
+    return _pack(docs, F.col("token_ids"), tokenizer_path, capacity, end_id)
+
+
+def _pack(docs: DataFrame, content: Column, tokenizer_path: str | None = None, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+    """The packing with what ``content`` makes of each piece's ids, made before the pieces are shuffled."""
     ship_package(docs.sparkSession)
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = tokenize(docs, path, capacity, end_id)
     places = pack_lengths(pieces.select("piece_id", "length"), capacity)
-    return pieces.join(places, "piece_id").select("doc_id", "piece", "start", "length", "token_ids", "sequence_id", "offset")
+    return pieces.select("piece_id", "doc_id", "piece", "start", "length", content).join(places, "piece_id").drop("piece_id")
 
 
 def list_packing(docs: DataFrame) -> DataFrame:
     """The packing with a CRC-32 of each piece's ids (``ids_crc32``) in place of the ids."""
-    packed = pack_documents(docs)
-    return packed.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "sequence_id", F.col("offset").cast("long"))
+    return _pack(docs, F.crc32("token_ids").alias("ids_crc32")).withColumn("offset", F.col("offset").cast("long"))

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -114,6 +115,13 @@ class ByteModel:
         return result
 
 
+@lru_cache(maxsize=1)
+def _model(counts: Broadcast, order: int) -> ByteModel:
+    """The model for broadcast counts; a worker keeps the last one for its next tasks."""
+    sequences, n = counts.value
+    return ByteModel(sequences.astype(np.uint64), n.astype(float), order)
+
+
 def held_out(doc_id: str) -> Column:
     """True for the fifth of the ids that nothing is learnt from; false for NULL."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 1, F.lit(False))
@@ -173,10 +181,11 @@ def sequence_scores(texts: DataFrame, order: int, block: int) -> DataFrame:
         if short is not None:
             # Other blocks' sequences stand in for themselves by their last three bytes, for the shorter contexts' counts.
             own = own.union(short.where(pair(F.col("sequence")) % blocks != number))
-        table = own.toPandas()
-        model = ByteModel(table["sequence"].to_numpy().astype(np.uint64), table["n"].to_numpy(dtype=float), order)
+        table = own.toArrow()
+        learnt = texts.sparkSession.sparkContext.broadcast((table["sequence"].to_numpy(), table["n"].to_numpy()))
 
         def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            model = _model(learnt, order)
             for batch in batches:
                 total = np.zeros(len(batch))
                 for i, part in parts(batch["text"], order):
@@ -199,8 +208,8 @@ def word_scores(texts: DataFrame, frequent: int) -> tuple[DataFrame, int]:
     counts = stored(count_words(texts.where("not held_out").select("text")), "word-counts")
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     whole = n_all + 0.5 * (n_distinct + 1)
-    top = counts.orderBy(F.desc("n"), "token").limit(frequent).toPandas()
-    known = dict(zip(map(bytes, top["token"]), np.log10((top["n"].to_numpy(dtype=float) + 0.5) / whole).tolist()))
+    top = counts.orderBy(F.desc("n"), "token").limit(frequent).toArrow()
+    known = dict(zip(top["token"].to_pylist(), np.log10((top["n"].to_numpy() + 0.5) / whole).tolist()))
 
     def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -219,7 +228,7 @@ def word_scores(texts: DataFrame, frequent: int) -> tuple[DataFrame, int]:
     return found.drop("rare").union(rare), n_all
 
 
-def score_documents(docs: DataFrame, order: int = ORDER, frequent: int = 200_000, block: int = 8_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER, frequent: int = 200_000, block: int = 3_000_000) -> DataFrame:
     """The log10 probability of every document's whole text, under the byte model and under word counts.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),

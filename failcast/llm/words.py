@@ -10,6 +10,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import chain, islice
+from unicodedata import is_normalized
 
 import numpy as np
 
@@ -40,12 +41,34 @@ class WordEncoder:
 
 @cache
 def word_bpe(path: str) -> WordEncoder:
-    """Encoder for a ``tokenizers`` file; special tokens are not added."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
-    from tokenizers import Tokenizer
+    """Encoder for a ``tokenizers`` file that lower-cases and splits letters from punctuation; special tokens are not added.
 
-    tokenizer = Tokenizer.from_file(path)
-    return WordEncoder(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    Most words are letters with perhaps some punctuation behind them. Their
+    letters skip the tokenizer's normalizing and splitting, which take longer than the encoding.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker for each core
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    whole, letters = Tokenizer.from_file(path), Tokenizer.from_file(path)
+    letters.normalizer = None
+    letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def encoded(tokenizer: Tokenizer, texts: Iterable[str]) -> dict[str, list[int]]:
+        texts = list(texts)
+        return {t: e.ids for t, e in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False))}
+
+    def encode(words: list[str]) -> Iterator[list[int]]:
+        split = []
+        for word in words:
+            stem = word.rstrip(".,;:!?")
+            lower = stem.lower()
+            plain = stem.isalpha() and (stem.isascii() or stem == lower and is_normalized("NFC", stem))
+            split.append((lower, word[len(stem) :]) if plain else ("", word))
+        stems = encoded(letters, {s for s, _ in split})
+        rest = encoded(whole, {r for _, r in split})
+        return (stems[s] + rest[r] for s, r in split)
+
+    return WordEncoder(encode)
 
 
 @cache

@@ -46,12 +46,24 @@ def windows(stream: bytes, order: int) -> np.ndarray:
     return out
 
 
-def parts(texts: Iterable[bytes], order: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Windows of each text's stream in parts of limited size, with the text's place in ``texts``."""
+def parts(texts: Iterable[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows of the texts' streams, in parts of about a million, and each window's text by its place in ``texts``."""
+    found, size = [], 0
     for i, text in enumerate(texts):
         stream = byte_stream(normal_words(text), order)
         for at in range(0, len(stream) - order, _PART):
-            yield i, windows(stream[at : at + _PART + order], order)
+            found.append((i, windows(stream[at : at + _PART + order], order)))
+            size += len(found[-1][1])
+            if size >= _PART:
+                yield _joined(found)
+                found, size = [], 0
+    if found:
+        yield _joined(found)
+
+
+def _joined(found: list[tuple[int, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    owners, values = zip(*found)
+    return np.concatenate(values), np.repeat(owners, [len(v) for v in values])
 
 
 def _look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,12 +100,16 @@ class ByteModel:
                 known = np.bincount(of, short_counts[_look_up(short_keys, keys & shorter)[0]], len(contexts))
                 parent = _look_up(short_contexts, contexts & np.uint64((1 << 8 * (length - 1)) - 1))[0]
                 rest_total, rest_kinds = short_total[parent] - known, short_kinds[parent] - kinds
-            self.levels.append((keys, np.log10(counts), contexts, total, kinds, rest_total, rest_kinds))
+            self.levels.append((keys, np.log10(counts).astype("f4"), contexts, total, kinds, rest_total, rest_kinds))
+        keys, counts, _, of, total, kinds = levels[0]
+        self.whole = np.log10(counts / (total + kinds)[of])
 
     def log10_probabilities(self, wanted: np.ndarray) -> np.ndarray:
         """The log10 probability of the last byte of each window, given the bytes before it."""
-        result = np.zeros(len(wanted))
-        left = np.arange(len(wanted))
+        # Most windows are known whole; the others need their contexts.
+        at, found = _look_up(self.levels[0][0], wanted)
+        result = np.where(found, self.whole[at], 0.0) if len(self.whole) else np.zeros(len(wanted))
+        left = np.flatnonzero(~found)
         total = kinds = None  # of the current context without the excluded symbols, where an escape led to it
         for length, (keys, log_counts, contexts, all_total, all_kinds, rest_total, rest_kinds) in zip(range(self.order, -1, -1), self.levels):
             sequences = wanted[left] & np.uint64((1 << 8 * (length + 1)) - 1)
@@ -131,21 +147,9 @@ def count_sequences(texts: DataFrame, order: int) -> DataFrame:
     """How often each sequence of ``order`` + 1 bytes occurs in the column ``text``: ``sequence``, ``n``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pending, size = [], 0
-
-        def summed() -> pd.DataFrame:
-            keys, n = np.unique(np.concatenate(pending), return_counts=True)
-            return pd.DataFrame({"sequence": keys.astype(np.int64), "n": n})
-
-        for batch in batches:
-            for _, part in parts(batch["text"], order):
-                pending.append(part)
-                size += len(part)
-                if size > 4 * _PART:
-                    yield summed()
-                    pending, size = [], 0
-        if pending:
-            yield summed()
+        for part, _ in parts((text for batch in batches for text in batch["text"]), order):
+            keys, n = np.unique(part, return_counts=True)
+            yield pd.DataFrame({"sequence": keys.astype(np.int64), "n": n})
 
     return texts.mapInPandas(count, "sequence long, n long").groupBy("sequence").agg(F.sum("n").alias("n"))
 
@@ -188,10 +192,12 @@ def sequence_scores(texts: DataFrame, order: int, block: int) -> DataFrame:
             model = _model(learnt, order)
             for batch in batches:
                 total = np.zeros(len(batch))
-                for i, part in parts(batch["text"], order):
+                for part, owners in parts(batch["text"], order):
                     if blocks > 1:
-                        part = part[(part >> np.uint64(8) & np.uint64(0xFFFF)) % np.uint64(blocks) == number]
-                    total[i] += model.log10_probabilities(part).sum()
+                        own = (part >> np.uint64(8) & np.uint64(0xFFFF)) % np.uint64(blocks) == number
+                        part, owners = part[own], owners[own]
+                    distinct, places = np.unique(part, return_inverse=True)
+                    total += np.bincount(owners, model.log10_probabilities(distinct)[places], len(batch))
                 yield pd.DataFrame({"row_id": batch["row_id"], "score": total})
 
         return texts.select("row_id", "text").mapInPandas(score, "row_id long, score double")

@@ -1,6 +1,6 @@
 """Training documents that hold benchmark passages, exact or edited.
 
-Each benchmark passage is searched by its rarest word n-grams, as counted over
+Each benchmark passage is searched by its rare word n-grams, as counted over
 all documents. Where one occurs in a document, Smith-Waterman alignment scores
 the surrounding words against the whole passage, which tolerates replaced,
 added and missing words.
@@ -86,16 +86,20 @@ class PassageIndex:
         hit = self.keys[key] == codes[at]
         return at[hit], key[hit]
 
-    def keep_rarest(self, counts: np.ndarray, share: float) -> None:
-        """Keep each passage's rarest n-grams as seeds; every passage keeps some, however common it is."""
-        by_item: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+    def keep_rare(self, counts: np.ndarray, common: float) -> None:
+        """Keep as seeds the n-grams that occur at most ``common`` times as often as is usual for their passage.
+
+        What is usual is the median over the passage's n-grams that occur at all. So phrases of
+        everyday words go, while a passage keeps seeds however many copies of it there are.
+        """
+        by_item: dict[int, list[int]] = defaultdict(list)
         for key, places in self.places.items():
-            for item, at in places:
-                by_item[item].append((int(counts[key]), at, key))
-        self.places = defaultdict(list)
-        for item, found in by_item.items():
-            for _, at, key in sorted(found)[: int(np.ceil(share * len(found)))]:
-                self.places[key].append((item, at))
+            for item, _ in places:
+                if counts[key]:
+                    by_item[item].append(int(counts[key]))
+        most = {item: common * float(np.median(found)) for item, found in by_item.items()}
+        rare = {key: [(item, at) for item, at in places if 0 < counts[key] <= most.get(item, 0)] for key, places in self.places.items()}
+        self.places = {key: places for key, places in rare.items() if places}
 
     def matches(self, text: bytes, least: float) -> Iterator[tuple[object, float, int, int]]:
         """Passages that ``text`` holds: id, score, and the words of the text between which it lies."""
@@ -117,7 +121,7 @@ class PassageIndex:
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, seed_share: float = 0.5, least: float = 0.5, block_bytes: int = 16_000_000
+    docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, common: float = 10.0, least: float = 0.5, block_bytes: int = 16_000_000
 ) -> DataFrame:
     """Pairs of documents and the benchmark passages (``item_id``, ``text``) that they hold.
 
@@ -152,7 +156,7 @@ def find_passages(
         counts = np.zeros(len(index.keys), np.int64)
         for key, n in texts.select("text").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n")).toPandas().to_numpy():
             counts[key] = n
-        index.keep_rarest(counts, seed_share)
+        index.keep_rare(counts, common)
 
         def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:

@@ -76,10 +76,8 @@ GBT_SEED = 42
 
 @dataclass(frozen=True)
 class ForecastSettings:
-    """All tunables of one forecast run, with the defaults above."""
+    """What a forecast run takes as early readings, failures and validation data, with the defaults above."""
 
-    cluster_suffixes: tuple[tuple[str, str], ...] = CLUSTER_SUFFIXES
-    default_cluster: str = DEFAULT_CLUSTER
     positive_states: tuple[str, ...] = POSITIVE_STATES
     negative_states: tuple[str, ...] = NEGATIVE_STATES
     dropped_states: tuple[str, ...] = DROPPED_STATES
@@ -88,12 +86,6 @@ class ForecastSettings:
     aggregates: tuple[str, ...] = AGGREGATES
     min_trusted_val_rows: int = MIN_TRUSTED_VAL_ROWS
     holdout_days: int = HOLDOUT_DAYS
-    reuse_span_days: int = REUSE_SPAN_DAYS
-    top_n: int = TOP_N
-    gbt_trees: int = GBT_TREES
-    gbt_depth: int = GBT_DEPTH
-    gbt_step: float = GBT_STEP
-    gbt_seed: int = GBT_SEED
 
 
 def default_split_rows() -> list[tuple[str, _dt.date, _dt.date, _dt.date, _dt.date]]:

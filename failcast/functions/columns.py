@@ -44,9 +44,27 @@ def window_micros_per_minute(pct: float) -> int:
     return int(per_minute)
 
 
+def micros_between(earlier: str, later: str) -> Column:
+    """Whole microseconds from one zone-less timestamp to another; NULL if either is NULL.
+
+    Subtraction compares the clock readings as they are. ``timestampdiff`` would
+    first place them in the session's time zone, which shifts readings in the hour that a clock change skips.
+    """
+    gap = f"({later} - {earlier})"
+    return F.expr(
+        f"extract(DAY FROM {gap}) * 86400000000 + extract(HOUR FROM {gap}) * 3600000000"
+        f" + extract(MINUTE FROM {gap}) * 60000000L + CAST(extract(SECOND FROM {gap}) * 1000000 AS BIGINT)"
+    )
+
+
+def epoch_micros(t: str = "time") -> Column:
+    """Microseconds since 1970 of a zone-less timestamp."""
+    return micros_between(EPOCH_NTZ, t)
+
+
 def elapsed_micros(start: str = "start_time", t: str = "time") -> Column:
     """Microseconds from ``start`` to ``t``; negative before the start."""
-    return F.expr(f"timestampdiff(MICROSECOND, {start}, {t})")
+    return micros_between(start, t)
 
 
 def window_offset_micros(pct: float, timelimit: str = "timelimit") -> Column:
@@ -60,7 +78,7 @@ def in_early_window(pct: float = config.WINDOW_PCT) -> Column:
     There is no lower bound: readings before the start count. NULL time,
     start_time or timelimit give NULL, which drops the row in a filter.
     """
-    return elapsed_micros() <= window_offset_micros(pct)
+    return F.col("time") <= deadline(pct)
 
 
 def deadline(pct: float = config.WINDOW_PCT, start: str = "start_time", timelimit: str = "timelimit") -> Column:
@@ -71,12 +89,12 @@ def deadline(pct: float = config.WINDOW_PCT, start: str = "start_time", timelimi
 
 def epoch_seconds(t: str = "time") -> Column:
     """Seconds since 1970 with microsecond fractions, for a zone-less timestamp."""
-    return F.expr(f"timestampdiff(MICROSECOND, {EPOCH_NTZ}, {t})") / F.lit(1_000_000.0)
+    return epoch_micros(t) / F.lit(1_000_000.0)
 
 
 def seconds_between(earlier: str, later: str) -> Column:
     """``later - earlier`` in seconds, fractions kept; NULL if either is NULL."""
-    return F.expr(f"timestampdiff(MICROSECOND, {earlier}, {later})") / F.lit(1_000_000.0)
+    return micros_between(earlier, later) / F.lit(1_000_000.0)
 
 
 def calendar_days_between(earlier: Column, later: Column) -> Column:

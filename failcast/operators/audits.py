@@ -17,6 +17,7 @@ from failcast import config
 from failcast.functions.columns import (
     calendar_days_between,
     elapsed_micros,
+    epoch_micros,
     file_hour,
     label_of,
     state_class,
@@ -88,7 +89,8 @@ def outcome_state_counts(readings: DataFrame) -> DataFrame:
 
 def late_arrival_report(readings: DataFrame) -> DataFrame:
     """Readings per whole-hour lag between their file's hour and their own hour."""
-    lag = F.expr("timestampdiff(HOUR, date_trunc('HOUR', time), _file_hour)")
+    hour = lambda t: F.floor(epoch_micros(t) / F.lit(3_600_000_000))
+    lag = hour("_file_hour") - hour("time")
     tagged = readings.select("cluster", "jid", "time", file_hour("source_file").alias("_file_hour"))
     return tagged.select("cluster", "jid", lag.alias("lag_hours")).groupBy("cluster", "lag_hours").agg(
         F.count(F.lit(1)).alias("n_readings"), F.count_distinct("jid").alias("n_jobs")

@@ -74,22 +74,16 @@ def guard_model_inputs(features: Sequence[str], banned: Sequence[str] = (*config
 
 
 def _pipeline(
-    features: Sequence[str], categorical: Sequence[str], n_levels: int, params: BoostParams, nominal: bool = True
+    features: Sequence[str], categorical: Sequence[str], n_levels: int, params: BoostParams
 ) -> Pipeline:
-    """The cluster's pipeline; with ``nominal=False`` category indices enter as ordered numbers.
-
-    MLlib caps the bin count at the number of training rows, and a
-    categorical split needs a bin per level, so a cluster with fewer rows
-    than levels cannot use categorical splits.
-    """
+    """The cluster's pipeline: gaps filled, categories indexed as such, boosted trees."""
     numeric = [c for c in features if c not in categorical]
     fill = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {MISSING}) AS `_f_{c}`" for c in numeric)
     stages = [SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__")]
-    used = [c for c in features if c in categorical]
     inputs = []
     for c in features:
         if c in categorical:
-            inputs.append(f"_i_{c}" if nominal else f"_o_{c}")
+            inputs.append(f"_i_{c}")
         else:
             inputs.append(f"_f_{c}")
     if categorical:
@@ -101,10 +95,6 @@ def _pipeline(
                 handleInvalid="keep",
             )
         )
-    if used and not nominal:
-        # An arithmetic expression drops the nominal attribute of the index column.
-        ordered = ", ".join(f"`_i_{c}` + 0.0 AS `_o_{c}`" for c in used)
-        stages.append(SQLTransformer(statement=f"SELECT *, {ordered} FROM __THIS__"))
     stages.append(VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep"))
     gbt = GBTClassifier(
         featuresCol="_features",
@@ -115,9 +105,8 @@ def _pipeline(
         seed=params.seed,
         maxBins=max(params.min_bins, n_levels + 2),
         cacheNodeIds=params.cache_node_ids,
+        weightCol="_weight",
     )
-    if params.weight_col:
-        gbt.setWeightCol(params.weight_col)
     stages.append(gbt)
     return Pipeline(stages=stages)
 
@@ -136,12 +125,19 @@ def fit_cluster(train: DataFrame, features: Sequence[str], categorical: Sequence
     levels = _levels(train, categorical)
     n_levels = max([len(v) for v in levels.values() if v is not None] or [0])
     n_rows = train.count()
-    # Levels plus the shared "missing" index must fit in the (row-capped) bin count.
-    pipe = _pipeline(features, categorical, n_levels, params, nominal=n_rows >= n_levels + 1)
+    pipe = _pipeline(features, categorical, n_levels, params)
     # Few rows per task keep tiny fits from paying scheduling costs on idle
     # partitions; large training sets keep one partition per ``rows_per_partition``.
     parts = max(1, -(-n_rows // params.rows_per_partition))
-    data = train.withColumn("_label", F.col("label").cast("double")).repartition(parts)
+    weight = F.col(params.weight_col).cast("double") if params.weight_col else F.lit(1.0)
+    data = train.withColumn("_label", F.col("label").cast("double")).withColumn("_weight", weight)
+    # MLlib allows no more bins than rows, and a category needs a bin per level and one
+    # for missing values. Copies of a row without weight make up for rows that are too few.
+    short = n_levels + 2 - n_rows
+    if short > 0:
+        copies = data.limit(1).withColumn("_weight", F.explode(F.array_repeat(F.lit(0.0), short)))
+        data = data.unionByName(copies)
+    data = data.repartition(parts)
     model = pipe.fit(data)
     return model, levels
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failcast import config
-from failcast.functions.columns import window_micros_per_minute
+from failcast.functions.columns import elapsed_micros, epoch_micros, micros_between, window_micros_per_minute
 from failcast.operators import profiles
 from failcast.operators.peer_median import prefix_lower_medians
 
@@ -29,7 +29,7 @@ def job_runtimes(readings: DataFrame) -> DataFrame:
         F.min("end_time").alias("end_time"),
     )
     return per_job.withColumn(
-        "runtime_min", F.expr("timestampdiff(MICROSECOND, start_time, end_time)") / F.lit(60_000_000.0)
+        "runtime_min", micros_between("start_time", "end_time") / F.lit(60_000_000.0)
     )
 
 
@@ -42,7 +42,7 @@ def typical_runtime(readings: DataFrame) -> DataFrame:
     which never holds a whole peer key in one task.
     """
     jobs = job_runtimes(readings).where(F.col("start_time").isNotNull())
-    micros = lambda c: F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {c})").cast("double")
+    micros = lambda c: epoch_micros(c).cast("double")
     rows = jobs.select(
         "cluster", "jid", "account", "queue", "ncores", "start_time",
         micros("start_time").alias("s"), micros("end_time").alias("e"), F.col("runtime_min").alias("r"),
@@ -87,7 +87,7 @@ def adaptive_window_profiles(
     tagged = salted_job_join(readings, win).withColumn(
         "_win_min", F.least(F.col("timelimit").cast("double"), F.coalesce(F.col("_typ"), F.col("timelimit").cast("double")))
     )
-    inside = F.expr("timestampdiff(MICROSECOND, start_time, time)") <= F.col("_win_min") * F.lit(float(per_minute))
+    inside = elapsed_micros() <= F.col("_win_min") * F.lit(float(per_minute))
     kept = profiles.kept_labelled_readings(tagged.where(inside))
     prof = profiles.aggregate_profiles(kept, True)
     limit = F.col("timelimit_min").cast("double")

@@ -19,6 +19,7 @@ import hashlib
 import json
 import logging
 import uuid
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +40,11 @@ def _fingerprint(spark: SparkSession, data_dir: str, extra: dict) -> str:
         path = f"{data_dir}/{name}.parquet"
         fs, jpath, _ = store.hadoop_fs(spark, path)
         if fs.exists(jpath):
-            for st in fs.listStatus(jpath):
+            files = fs.listFiles(jpath, True)
+            while files.hasNext():
+                st = files.next()
                 fs_parts.append((str(st.getPath()), st.getLen(), st.getModificationTime()))
-    blob = json.dumps({"inputs": fs_parts, "settings": extra, "version": __version__}, sort_keys=True, default=str)
+    blob = json.dumps({"inputs": sorted(fs_parts), "settings": extra, "version": __version__}, sort_keys=True, default=str)
     return hashlib.sha1(blob.encode()).hexdigest()[:16]
 
 
@@ -53,23 +56,33 @@ class ForecastRun:
         spark: SparkSession,
         data_dir: str,
         run_dir: str | None = None,
-        pct: float = config.WINDOW_PCT,
+        pct: float | None = None,
         params: models.BoostParams = models.BoostParams(),
+        settings: config.ForecastSettings = config.ForecastSettings(),
     ):
+        """``run_dir`` holds the stages of any number of runs; ``pct`` stands for ``settings.window_pct``."""
         self.spark = spark
         self.data_dir = data_dir
-        self.pct = pct
+        self.settings = settings if pct is None else replace(settings, window_pct=pct)
+        self.pct = self.settings.window_pct
         self.params = params
-        key = _fingerprint(spark, data_dir, {"pct": pct, "params": params.__dict__})
-        self.root = run_dir or f"{store.work_root(spark)}/failcast/runs/{key}"
+        runs = run_dir or f"{store.work_root(spark)}/failcast/runs"
+        # Runs that differ in the models' settings only share profiles and splits.
+        self.root = f"{runs}/{_fingerprint(spark, data_dir, asdict(self.settings))}"
+        self.model_root = f"{self.root}/model-{hashlib.sha1(repr(params).encode()).hexdigest()[:16]}"
 
     # ------------------------------------------------------------ stages
 
-    def _stage(self, name: str, build, partition_by: tuple[str, ...] = ()) -> DataFrame:
-        path = f"{self.root}/{name}"
+    def _stage(self, name: str, build, partition_by: tuple[str, ...] = (), root: str | None = None) -> DataFrame:
+        path = f"{root or self.root}/{name}"
         if not store.is_complete(self.spark, path):
             log.info("stage %s: building", name)
-            store.publish(self.spark, build(), path, partition_by)
+            try:
+                store.publish(self.spark, build(), path, partition_by)
+            except FileExistsError:
+                # Another run over the same data may have finished this stage meanwhile.
+                if not store.is_complete(self.spark, path):
+                    raise
         else:
             log.info("stage %s: complete, reused", name)
         return self.spark.read.parquet(path)
@@ -82,10 +95,10 @@ class ForecastRun:
         return [r["cluster"] for r in rows]
 
     def labelled_profiles(self) -> DataFrame:
-        cols = profiles.profile_columns(True)
+        cols = profiles.profile_columns(True, self.settings.signals, self.settings.aggregates)
         return self._stage(
             "labelled_profiles",
-            lambda: profiles.labelled_profiles(tables.labelled_readings(self.spark, self.data_dir), self.pct),
+            lambda: profiles.labelled_profiles(tables.labelled_readings(self.spark, self.data_dir), self.pct, self.settings),
             ("cluster",),
         ).select(*cols)
 
@@ -101,7 +114,7 @@ class ForecastRun:
         def build():
             ranges = self.ranges()
             splits.check_ranges(ranges.collect())  # one row per cluster
-            return splits.assign_parts(self.labelled_profiles(), ranges)
+            return splits.assign_parts(self.labelled_profiles(), ranges, self.settings.min_trusted_val_rows, self.settings.holdout_days)
 
         return self._stage("split_parts", build, ("cluster",))
 
@@ -110,11 +123,13 @@ class ForecastRun:
 
     def models(self) -> dict[str, models.ClusterModel]:
         """Fitted models per cluster, trained once and published with their manifests."""
-        path = f"{self.root}/models"
+        path = f"{self.model_root}/models"
         if not store.is_complete(self.spark, path):
             split = self.split()
             splits.warn_health(splits.validation_health(split, self.ranges()).collect())  # one row per cluster
-            fitted = models.train_and_evaluate(split, self.clusters(), self.params)
+            fitted = models.train_and_evaluate(
+                split, self.clusters(), self.params, profiles.model_feature_columns(self.settings.signals, self.settings.aggregates)
+            )
             attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
             models.save_models(self.spark, fitted, attempt)
             store.publish_folder(self.spark, attempt, path)
@@ -122,18 +137,18 @@ class ForecastRun:
 
     def manifest(self) -> DataFrame:
         self.models()
-        return self.spark.read.schema(models.MANIFEST_SCHEMA).json(f"{self.root}/models/manifest")
+        return self.spark.read.schema(models.MANIFEST_SCHEMA).json(f"{self.model_root}/models/manifest")
 
     def unlabelled_profiles(self) -> DataFrame:
-        cols = profiles.profile_columns(False)
+        cols = profiles.profile_columns(False, self.settings.signals, self.settings.aggregates)
         return self._stage(
             "unlabelled_profiles",
-            lambda: profiles.unlabelled_profiles(tables.scoring_readings(self.spark, self.data_dir), self.pct),
+            lambda: profiles.unlabelled_profiles(tables.scoring_readings(self.spark, self.data_dir), self.pct, self.settings),
             ("cluster",),
         ).select(*cols)
 
     def scores(self) -> DataFrame:
-        return self._stage("scores", lambda: models.score_profiles(self.unlabelled_profiles(), self.models()))
+        return self._stage("scores", lambda: models.score_profiles(self.unlabelled_profiles(), self.models()), root=self.model_root)
 
     def base_rates(self) -> DataFrame:
         return splits.base_rate(self.split(), self.ranges())
@@ -146,7 +161,7 @@ class ForecastRun:
             assembled = predictions.assemble_predictions(required, self.scores(), self.base_rates())
             return assembled
 
-        path = f"{self.root}/predictions"
+        path = f"{self.model_root}/predictions"
         if not store.is_complete(self.spark, path):
             # Written once into an attempt folder, checked there, then published by rename.
             attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
@@ -168,7 +183,7 @@ class ForecastRun:
 
     def prediction_file(self) -> str:
         """The final CSV (header ``row_id,failure_probability``), written once."""
-        path = f"{self.root}/predictions.csv"
+        path = f"{self.model_root}/predictions.csv"
         if not store.exists(self.spark, path):
             store.write_single_csv(self.spark, self.predictions().select("row_id", "failure_probability"), path)
         return path

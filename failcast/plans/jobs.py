@@ -357,5 +357,8 @@ def assemble_with_standin_score(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    preds = standin_predictions(spark, data_dir)
-    return predictions.coverage_check(tables.required_ids(spark, data_dir), preds)
+    """Coverage of the required ids per cluster; raises if any cluster has missing, extra or repeated ids."""
+    check = predictions.coverage_check(tables.required_ids(spark, data_dir), standin_predictions(spark, data_dir))
+    check = tables.materialize(spark, check, "coverage-check")
+    predictions.require_full_coverage(check.collect())  # one row per cluster
+    return check

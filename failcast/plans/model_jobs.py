@@ -164,6 +164,7 @@ def hyperparameter_search(spark: SparkSession, data_dir: str, grid=SEARCH_GRID)
             for r in run.manifest().collect()  # one row per cluster
         ]
 
+    ForecastRun(spark, data_dir).split_parts()  # shared by all candidates
     with ThreadPoolExecutor(max_workers=len(grid)) as pool:
         rows = [row for part in pool.map(one, grid) for row in part]
     df = spark.createDataFrame(

@@ -9,6 +9,7 @@ sees a half-written table and a restarted run can skip finished stages.
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -31,13 +32,15 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for stage outputs and checkpoints.
 
     Taken from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). Only when neither is set, as in a local trial, a
-    fresh local folder is made and registered as the checkpoint folder.
+    checkpoint folder). Only when neither is set and Spark runs on this machine
+    alone, a fresh local folder is made and registered as the checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="failcast-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s (local runs only)", root)
         spark.sparkContext.setCheckpointDir(root)
@@ -89,13 +92,6 @@ def publish_folder(spark: SparkSession, attempt: str, path: str) -> None:
     _rename_into_place(spark, attempt, path)
 
 
-def publish_json(spark: SparkSession, df: DataFrame, path: str) -> None:
-    """Like :func:`publish`, for small JSON outputs such as model manifests."""
-    attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
-    df.coalesce(1).write.mode("errorifexists").json(attempt)
-    _rename_into_place(spark, attempt, path)
-
-
 def write_single_csv(spark: SparkSession, df: DataFrame, path: str) -> str:
     """Write ``df`` as one headed CSV file at ``path`` and return that path.
 
@@ -117,18 +113,6 @@ def write_single_csv(spark: SparkSession, df: DataFrame, path: str) -> str:
     return path
 
 
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for local checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    fs, jpath, _ = hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(jpath))
-
-
 __all__ = [
     "hadoop_fs",
     "work_root",
@@ -136,9 +120,6 @@ __all__ = [
     "exists",
     "is_complete",
     "publish",
-    "publish_json",
     "publish_folder",
     "write_single_csv",
-    "local_path",
-    "list_names",
 ]

@@ -65,11 +65,21 @@ SPLIT_RANGES_SCHEMA = T.StructType(
 
 
 def read_readings(spark: SparkSession, path: str, schema: T.StructType = TELEMETRY_SCHEMA) -> DataFrame:
-    """Read an exported reading table (one or more Parquet files) with a declared schema.
+    """Read exported readings with a declared schema: one table, or a tree of hourly files of any depth.
 
-    Each row already names its hourly file in ``source_file``.
+    Rows of a table name their hourly file in ``source_file``; where they
+    don't, it is the path of the file they were read from, relative to ``path``.
     """
-    return spark.read.schema(schema).parquet(path)
+    files = spark.read.schema(schema).option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").parquet(path)
+    return files.withColumn("source_file", F.coalesce("source_file", _relative_path(path))).select(*schema.fieldNames())
+
+
+def _relative_path(root: str) -> Column:
+    """Path below ``root`` of the file that a row was read from."""
+    root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
+    file_path = F.regexp_replace(F.col("_metadata.file_path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
+    below = F.substring(file_path, len(root_path) + 1, 1 << 30)
+    return F.when(F.startswith(file_path, F.lit(root_path)), below).otherwise(F.col("_metadata.file_name"))
 
 
 def scan_parquet_tree(
@@ -91,12 +101,7 @@ def scan_parquet_tree(
         .option("pathGlobFilter", "*.parquet")
         .parquet(root)
     )
-    root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "", root).rstrip("/") + "/"
-    file_path = F.regexp_replace(F.col("_metadata.file_path"), r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//[^/]*)?", "")
-    rel = F.when(
-        F.startswith(file_path, F.lit(root_path)), F.substring(file_path, len(root_path) + 1, 1 << 30)
-    ).otherwise(F.col("_metadata.file_name"))
-    return df.withColumn("source_file", rel).select(*schema.fieldNames())
+    return df.withColumn("source_file", _relative_path(root)).select(*schema.fieldNames())
 
 
 def with_cluster(
@@ -108,19 +113,6 @@ def with_cluster(
     return readings.select(cluster_of("source_file", suffixes, default).alias("cluster"), *readings.columns)
 
 
-def only_cluster(
-    readings: DataFrame,
-    cluster: str,
-    suffixes: Sequence[tuple[str, str]] = config.CLUSTER_SUFFIXES,
-    default: str = config.DEFAULT_CLUSTER,
-) -> DataFrame:
-    """Keep the readings of one cluster; an unknown cluster name is an error."""
-    names = [n for n, _ in suffixes] + [default]
-    if cluster not in names:
-        raise ValueError(f"unknown cluster {cluster!r}; known: {names}")
-    return with_cluster(readings, suffixes, default).where(F.col("cluster") == F.lit(cluster))
-
-
 def read_split_ranges(spark: SparkSession, path: str | None = None) -> DataFrame:
     """Split ranges from a table, or the defaults when no path is given."""
     if path is not None:
@@ -130,19 +122,6 @@ def read_split_ranges(spark: SparkSession, path: str | None = None) -> DataFrame
     return spark.createDataFrame(rows, SPLIT_RANGES_SCHEMA)
 
 
-def cluster_rules_from_ranges(ranges_rows: Sequence) -> tuple[tuple[tuple[str, str], ...], str]:
-    """Suffix rules and default cluster from collected split-range rows.
-
-    The split-range table is tiny and fixed (one row per cluster), so reading
-    it on the driver is bounded.
-    """
-    with_suffix = tuple((r["cluster"], r["file_suffix"]) for r in ranges_rows if r["file_suffix"])
-    defaults = [r["cluster"] for r in ranges_rows if not r["file_suffix"]]
-    if len(defaults) != 1:
-        raise ValueError("exactly one cluster must have no file suffix")
-    return with_suffix, defaults[0]
-
-
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Headed CSV with a declared schema: no type inference, so codes such as ``007`` stay text."""
     return spark.read.schema(schema).option("header", "true").option("mode", "FAILFAST").csv(path)

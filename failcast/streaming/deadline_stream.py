@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from failcast import config
-from failcast.functions.columns import epoch_seconds, window_micros_per_minute
+from failcast.functions.columns import epoch_micros, epoch_seconds, window_micros_per_minute
 from failcast.operators import profiles
 from failcast.session import ship_package
 from failcast.sources.telemetry import UNLABELLED_SCHEMA
@@ -191,9 +191,9 @@ def deadline_closed_stream(readings: DataFrame, pct: float = config.WINDOW_PCT,
         *[F.col(s).isNull().alias(f"_null_{s}") for s in config.SIGNALS],
         F.col("time").cast("timestamp").alias("_event"),
         epoch_seconds("time").alias("_x"),
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', start_time)").alias("_start_us"),
-        F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', submit_time)").alias("_submit_us"),
-        F.expr(f"timestampdiff(MILLISECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', start_time) + timelimit * {k // 1000}").alias("_deadline_ms"),
+        epoch_micros("start_time").alias("_start_us"),
+        epoch_micros("submit_time").alias("_submit_us"),
+        F.floor((epoch_micros("start_time") + F.col("timelimit") * k) / 1000).cast("long").alias("_deadline_ms"),
     )
     return (
         windowed.withWatermark("_event", lateness)

@@ -130,12 +130,12 @@ def test_forecast_run_resumes_without_rebuilding(spark, sf001):
     first = ForecastRun(spark, sf001, run_dir=run_dir, params=params)
     first.labelled_profiles()
     first.split_parts()
-    stamp = os.path.getmtime(f"{run_dir}/split_parts/_STAGE_DONE")
+    stamp = os.path.getmtime(f"{first.root}/split_parts/_STAGE_DONE")
     # A stop in the middle of a stage leaves only an attempt folder behind (made up here).
-    os.makedirs(f"{run_dir}/models.attempt-stopped/model")
+    os.makedirs(f"{first.model_root}/models.attempt-stopped/model")
     resumed = ForecastRun(spark, sf001, run_dir=run_dir, params=params)
     preds = sorted(map(tuple, resumed.run().collect()))
-    assert os.path.getmtime(f"{run_dir}/split_parts/_STAGE_DONE") == stamp
+    assert os.path.getmtime(f"{first.root}/split_parts/_STAGE_DONE") == stamp
     again = sorted(map(tuple, ForecastRun(spark, sf001, run_dir=run_dir, params=params).run().collect()))
     assert preds == again and len(preds) == tables.required_ids(spark, sf001).select("row_id").distinct().count()
     with open(resumed.prediction_file().replace("file:", "")) as fh:

@@ -63,13 +63,15 @@ class PrefixCounts:
             node = path[-1][2].get(char)
             if node is None:
                 n_bytes = len(char.encode())
-                best = (path[-1][0] + n_bytes * self._rarest, path[-1][1] + n_bytes)
+                best, fewest = path[-1][0] + n_bytes * self._rarest, path[-1][1] + n_bytes
                 for start in range(max(end - self._longest, 0), end):
                     score = self._scores.get(word[start:end])
                     if score is not None:
+                        score, count = path[start][0] + score, path[start][1] + 1
                         # Of equally likely segmentations the one with fewer tokens counts.
-                        best = max(best, (path[start][0] + score, path[start][1] + 1), key=lambda b: (b[0], -b[1]))
-                node = path[-1][2][char] = (*best, {})
+                        if score > best or score == best and count < fewest:
+                            best, fewest = score, count
+                node = path[-1][2][char] = (best, fewest, {})
                 self._size += 1
             path.append(node)
         return path[-1][1]

@@ -197,3 +197,13 @@ __all__ = [
     "shared_jid_report",
     "sparse_profile_report",
 ]
+
+
+def unique_readings(readings: DataFrame) -> DataFrame:
+    """Each reading once, however many files delivered it.
+
+    Rows that agree in everything but ``source_file`` are copies: the smallest
+    path stays, and ``n_copies`` says how many rows it stands for.
+    """
+    keys = [c for c in readings.columns if c != "source_file"]
+    return readings.groupBy(*keys).agg(F.min("source_file").alias("source_file"), F.count(F.lit(1)).alias("n_copies"))

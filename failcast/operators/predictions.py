@@ -146,6 +146,23 @@ def assemble_predictions(
     )
 
 
+def merge_runs(required: DataFrame, runs: DataFrame, rates: DataFrame, clusters: Sequence[str] = config.CLUSTERS) -> DataFrame:
+    """One prediction per required id from repeated scoring runs.
+
+    ``runs`` has one row per ``row_id`` and ``run`` with its
+    ``failure_probability``. The first run in code-point order wins, so later
+    runs never change a published value; ids without a score get their cluster's base rate.
+    """
+    first = runs.groupBy("row_id").agg(
+        F.min(F.struct("run", "failure_probability")).getField("failure_probability").alias("failure_probability"),
+        F.count(F.lit(1)).alias("n_scores"),
+    )
+    merged = assemble_predictions(required, first, rates, clusters).select("row_id", "failure_probability")
+    return merged.join(first.select("row_id", "n_scores"), "row_id", "left").select(
+        "row_id", "failure_probability", F.coalesce("n_scores", F.lit(0)).cast("long").alias("n_scores")
+    )
+
+
 def coverage_check(required: DataFrame, predictions: DataFrame, clusters: Sequence[str] = config.CLUSTERS) -> DataFrame:
     """Per cluster of the required ids: missing ids, extra ids and row-count agreement."""
     req = required.select("row_id").distinct().withColumn("_req", F.lit(True))

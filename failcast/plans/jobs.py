@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failcast import config
-from failcast.functions.columns import standin_score
-from failcast.operators import audits, categories, correlation, metrics, models, predictions, profiles, splits
+from failcast.functions.columns import row_id, standin_score
+from failcast.operators import audits, categories, correlation, drift, history, metrics, models, predictions, profiles, splits
 from failcast.plans import tables
 from failcast.sources import store
+from failcast.sources.telemetry import scan_parquet_tree, with_cluster
 
 log = logging.getLogger("failcast")
 
@@ -41,6 +42,16 @@ def early_window_readings(spark: SparkSession, data_dir: str, pct: float = confi
     return spark.read.parquet(path).select(*readings.columns)
 
 
+def compact_readings(spark: SparkSession, tree: str) -> DataFrame:
+    """A tree of small hourly files as a few large ones, by cluster and month, each reading once."""
+    readings = audits.unique_readings(with_cluster(scan_parquet_tree(spark, tree)))
+    by_month = readings.withColumn("month", F.trunc(F.to_date("time"), "month"))
+    path = store.fresh_dir(spark, "compact-readings")
+    # Rebalancing merges small months into one task and splits months that are too large for one.
+    store.publish(spark, by_month.hint("rebalance", "cluster", "month"), path, partition_by=("cluster", "month"))
+    return spark.read.parquet(path).select(*readings.columns)
+
+
 # ----------------------------------------------------------------- profiles
 
 
@@ -168,6 +179,14 @@ def sparse_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.sparse_profile_report(kept, prof)
 
 
+def host_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.host_failure_report(tables.labelled_readings(spark, data_dir))
+
+
+def user_failure_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.user_failure_history(spark, tables.labelled_readings(spark, data_dir), tables.scoring_readings(spark, data_dir))
+
+
 # ------------------------------------------------------ label statistics
 
 
@@ -284,6 +303,17 @@ def frequency_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.frequency_encoding(build_unlabelled_profiles(spark, data_dir), train, broadcast_levels=small)
 
 
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of every model input between the final training rows and the jobs to be scored."""
+    return drift.feature_drift(
+        spark,
+        train_rows(spark, data_dir),
+        build_unlabelled_profiles(spark, data_dir),
+        tables.split_ranges(spark, data_dir),
+        profiles.model_feature_columns(),
+    )
+
+
 # ------------------------------------------------------------------ metrics
 
 
@@ -356,6 +386,20 @@ def assemble_with_standin_score(spark: SparkSession, data_dir: str) -> DataFrame
     return preds.select("row_id", "failure_probability")
 
 
+def merge_scoring_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stand-in scores of every delivered file, merged into one prediction per required id and one CSV file."""
+    inside = profiles.early_window_readings(tables.scoring_readings(spark, data_dir))
+    runs = (
+        inside.groupBy("cluster", "jid", F.col("source_file").alias("run"))
+        .agg(F.count(F.lit(1)).alias("n_rows_in_window"), F.min("ncores").alias("ncores"))
+        .select(row_id().alias("row_id"), "run", standin_score().alias("failure_probability"))
+    )
+    merged = predictions.merge_runs(tables.required_ids(spark, data_dir), runs, base_rate(spark, data_dir))
+    merged = tables.materialize(spark, merged, "merged-runs")
+    store.write_single_csv(spark, merged.select("row_id", "failure_probability"), store.fresh_dir(spark, "merged-runs-csv") + ".csv")
+    return merged
+
+
 def coverage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage of the required ids per cluster; raises if any cluster has missing, extra or repeated ids."""
     check = predictions.coverage_check(tables.required_ids(spark, data_dir), standin_predictions(spark, data_dir))

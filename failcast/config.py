@@ -86,6 +86,25 @@ class ForecastSettings:
     aggregates: tuple[str, ...] = AGGREGATES
     min_trusted_val_rows: int = MIN_TRUSTED_VAL_ROWS
     holdout_days: int = HOLDOUT_DAYS
+    unused_inputs: tuple[str, ...] = ()  # profile columns that the models don't see
+
+    def __post_init__(self) -> None:
+        for name, known in (("signals", SIGNALS), ("aggregates", AGGREGATES)):
+            if unknown := set(getattr(self, name)) - set(known):
+                raise ValueError(f"unknown {name}: {sorted(unknown)}")
+
+
+# Settings worth comparing: each name with what it changes.
+SETTING_VARIANTS: dict[str, dict[str, object]] = {
+    "default": {},
+    "cancelled_negative": {"dropped_states": (), "negative_states": (*NEGATIVE_STATES, "CANCELLED")},
+    "no_suspects": {"unused_inputs": ("n_rows_in_window", "wait_time_sec")},
+    "lean": {"window_pct": 15.0, "signals": ("value_cpuuser", "value_memused"), "aggregates": ("mean", "max", "last"), "holdout_days": 30},
+}
+
+# Backtest: number of past periods and their length in days.
+BACKTEST_FOLDS = 3
+BACKTEST_DAYS = 60
 
 
 def default_split_rows() -> list[tuple[str, _dt.date, _dt.date, _dt.date, _dt.date]]:

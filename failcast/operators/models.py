@@ -240,6 +240,16 @@ def load_models(spark: SparkSession, folder: str) -> dict[str, ClusterModel]:
     return out
 
 
+def score_all(profiles: DataFrame, models: dict[str, ClusterModel], categorical: Sequence[str] = config.CATEGORICAL) -> DataFrame:
+    """Every profile with the ``probability`` that its own cluster's model gives it; NULL where the cluster has none."""
+    usable = {c: m for c, m in models.items() if m.model is not None}
+    others = profiles.where(~F.coalesce(F.col("cluster").isin(*usable), F.lit(False)))
+    out = others.withColumn("probability", F.lit(None).cast("double"))
+    for cluster, m in usable.items():
+        out = out.unionByName(predict(m.model, profiles.where(F.col("cluster") == cluster), m.features, categorical))
+    return out
+
+
 def score_profiles(
     profiles: DataFrame,
     models: dict[str, ClusterModel],

@@ -109,6 +109,28 @@ def time_split(
     return parts.where(F.col("part").isin("train", "val")).withColumnRenamed("part", "split")
 
 
+def backtest_cutoffs(ranges: DataFrame, folds: int = config.BACKTEST_FOLDS, days: int = config.BACKTEST_DAYS) -> DataFrame:
+    """The ``cutoff`` of every cluster and ``fold``: fold k stops training k periods before the training range ends."""
+    numbered = ranges.select("cluster", "train_start", "train_end", F.explode(F.sequence(F.lit(1), F.lit(folds))).alias("fold"))
+    return numbered.withColumn("cutoff", _midnight("train_end") - F.make_dt_interval(F.col("fold") * days))
+
+
+def backtest_parts(
+    profiles: DataFrame, ranges: DataFrame, folds: int = config.BACKTEST_FOLDS, days: int = config.BACKTEST_DAYS
+) -> DataFrame:
+    """Each profile of the training range once for every ``fold`` it belongs to, with its ``split``.
+
+    A fold trains on the jobs that start up to its cutoff and validates on those of the
+    ``days`` days after it; later jobs play no part in it.
+    """
+    cutoffs = backtest_cutoffs(ranges, folds, days)
+    start = F.col("start_time")
+    rows = profiles.join(F.broadcast(cutoffs), "cluster").where(start.between(_midnight("train_start"), _midnight("train_end")))
+    rows = rows.where(start <= F.col("cutoff") + F.make_dt_interval(F.lit(days)))
+    split = F.when(start <= F.col("cutoff"), F.lit("train")).otherwise(F.lit("val"))
+    return rows.select(*profiles.columns, "fold", split.alias("split"))
+
+
 def split_summary(parts: DataFrame) -> DataFrame:
     """Rows, failures and failure rate per cluster and part."""
     return parts.groupBy("cluster", "part").agg(

@@ -51,6 +51,9 @@ def _fingerprint(spark: SparkSession, data_dir: str, extra: dict) -> str:
 class ForecastRun:
     """Stage outputs of one forecast over one folder of input tables."""
 
+    #: The models that this process fitted last, as fitting returned them, with what identifies their run.
+    _last_fitted: tuple[object, list[models.ClusterModel]] = (None, [])
+
     def __init__(
         self,
         spark: SparkSession,
@@ -68,8 +71,9 @@ class ForecastRun:
         self.params = params
         runs = run_dir or f"{store.work_root(spark)}/failcast/runs"
         # Runs that differ in the models' settings only share profiles and splits.
-        self.root = f"{runs}/{_fingerprint(spark, data_dir, asdict(self.settings))}"
-        self.model_root = f"{self.root}/model-{hashlib.sha1(repr(params).encode()).hexdigest()[:16]}"
+        unused = self.settings.unused_inputs
+        self.root = f"{runs}/{_fingerprint(spark, data_dir, asdict(replace(self.settings, unused_inputs=())))}"
+        self.model_root = f"{self.root}/model-{hashlib.sha1(repr((params, unused)).encode()).hexdigest()[:16]}"
 
     # ------------------------------------------------------------ stages
 
@@ -118,20 +122,39 @@ class ForecastRun:
 
         return self._stage("split_parts", build, ("cluster",))
 
+    def backtest_parts(self, folds: int, days: int) -> DataFrame:
+        """The training and validation rows of every backtest fold."""
+        return self._stage(
+            f"backtest-{folds}x{days}", lambda: splits.backtest_parts(self.labelled_profiles(), self.ranges(), folds, days), ("fold", "cluster")
+        )
+
     def split(self) -> DataFrame:
         return self.split_parts().where(F.col("part").isin("train", "val")).withColumnRenamed("part", "split")
 
+    def model_inputs(self) -> list[str]:
+        """The profile columns that the models see, in profile order."""
+        inputs = profiles.model_feature_columns(self.settings.signals, self.settings.aggregates)
+        if unknown := set(self.settings.unused_inputs) - set(inputs):
+            raise ValueError(f"not among the model inputs: {sorted(unknown)}")
+        return [c for c in inputs if c not in self.settings.unused_inputs]
+
+    def fitted_models(self) -> list[models.ClusterModel]:
+        """The models in memory, never reread from disk; fitted unless this process fitted them last."""
+        run = self.spark.sparkContext.applicationId, self.model_root
+        last, fitted = ForecastRun._last_fitted
+        if last != run:
+            split = self.split()
+            splits.warn_health(splits.validation_health(split, self.ranges()).collect())  # one row per cluster
+            fitted = models.train_and_evaluate(split, self.clusters(), self.params, self.model_inputs())
+            ForecastRun._last_fitted = run, fitted
+        return fitted
+
     def models(self) -> dict[str, models.ClusterModel]:
         """Fitted models per cluster, trained once and published with their manifests."""
         path = f"{self.model_root}/models"
         if not store.is_complete(self.spark, path):
-            split = self.split()
-            splits.warn_health(splits.validation_health(split, self.ranges()).collect())  # one row per cluster
-            fitted = models.train_and_evaluate(
-                split, self.clusters(), self.params, profiles.model_feature_columns(self.settings.signals, self.settings.aggregates)
-            )
             attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
-            models.save_models(self.spark, fitted, attempt)
+            models.save_models(self.spark, self.fitted_models(), attempt)
             store.publish_folder(self.spark, attempt, path)
         return models.load_models(self.spark, path)
 

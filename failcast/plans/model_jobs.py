@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import logging
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from failcast import config
-from failcast.operators import metrics, models
+from failcast.operators import metrics, models, predictions, splits
+from failcast.plans import tables
 from failcast.plans.forecast import ForecastRun
 from failcast.sources import store
 
@@ -62,9 +64,9 @@ def validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roundtrip_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save each model and manifest to a fresh folder, reload, and compare probabilities exactly."""
+    """Save each model and manifest to a fresh folder, reload, and compare with the models in memory exactly."""
     run = ForecastRun(spark, data_dir)
-    in_memory = run.models()
+    in_memory = {m.cluster: m for m in run.fitted_models()}
     folder = store.fresh_dir(spark, "roundtrip")
     models.save_models(spark, list(in_memory.values()), folder)
     reloaded = models.load_models(spark, folder)
@@ -145,6 +147,67 @@ def window_sweep_evaluation(
     return df.withColumn("best", best)
 
 
+def rolling_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    folds: int = config.BACKTEST_FOLDS,
+    days: int = config.BACKTEST_DAYS,
+    params: models.BoostParams = models.BoostParams(),
+) -> DataFrame:
+    """Validation AP in successive past periods, each time trained on what came before: how stable the forecast is."""
+    run = ForecastRun(spark, data_dir, params=params)
+    parts = run.backtest_parts(folds, days)
+
+    def one(fold: int) -> list[tuple]:
+        rows = parts.where(F.col("fold") == fold)
+        return [(m.cluster, fold, m.val_auprc) for m in models.train_and_evaluate(rows, run.clusters(), params, run.model_inputs())]
+
+    with ThreadPoolExecutor(max_workers=folds) as pool:
+        fitted = spark.createDataFrame([row for part in pool.map(one, range(1, folds + 1)) for row in part], "cluster string, fold int, val_auprc double")
+    in_val = F.col("split") == "val"
+    sizes = parts.groupBy("cluster", "fold").agg(
+        F.count_if(~in_val).alias("n_train"), F.count_if(in_val).alias("n_val"), F.count_if(in_val & (F.col("label") == 1)).alias("n_pos")
+    )
+    every = splits.backtest_cutoffs(run.ranges(), folds, days).join(sizes, ["cluster", "fold"], "left").join(fitted, ["cluster", "fold"], "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_train", "n_val", "n_pos")]
+    return every.select("cluster", "fold", "cutoff", *counts, "val_auprc")
+
+
+def compare_forecast_settings(
+    spark: SparkSession,
+    data_dir: str,
+    variants: dict[str, dict[str, object]] = config.SETTING_VARIANTS,
+    params: models.BoostParams = models.BoostParams(),
+) -> DataFrame:
+    """The whole forecast under several named settings, and what each yields per cluster.
+
+    ``variants`` maps a name to the fields of ``ForecastSettings`` that it changes; unknown
+    fields, signals and aggregates are rejected before anything runs. Each setting's
+    models and predictions are kept in a run of their own. Where a cluster has no
+    training rows, some ids may lack a probability, so that setting stops at the scores.
+    """
+    runs = {name: ForecastRun(spark, data_dir, params=params, settings=config.ForecastSettings(**changes)) for name, changes in variants.items()}
+
+    def one(name: str) -> DataFrame:
+        run = runs[name]
+        run.models()
+        rates = run.base_rates().select("cluster", "base_rate")
+        run.predictions() if rates.where("base_rate is null").isEmpty() else run.scores()
+        prof = run.labelled_profiles()
+        gate = splits.validation_gate(prof, run.ranges(), run.settings.min_trusted_val_rows).select("cluster", "source")
+        usage = predictions.fallback_usage(tables.required_ids(spark, data_dir), run.unlabelled_profiles(), run.clusters())
+        out = gate.join(run.manifest(), "cluster").join(rates, "cluster")
+        out = out.join(prof.groupBy("cluster").agg(F.count("*").alias("n_profiles")), "cluster", "left").join(usage, "cluster", "left")
+        count = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+        return out.select(
+            F.lit(name).alias("setting"), "cluster", count("n_profiles"), F.size("feature_cols").alias("n_features"), "source",
+            "n_train", "n_val", "base_rate", count("n_scored"), count("n_fallback"), "val_auprc",
+        )
+
+    with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        return reduce(DataFrame.unionByName, pool.map(one, runs))
+
+
 # Candidate settings of the search: (trees, depth, learning rate).
 SEARCH_GRID = ((100, 3, 0.1), (100, 6, 0.1), (config.GBT_TREES, config.GBT_DEPTH, config.GBT_STEP))
 

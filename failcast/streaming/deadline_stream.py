@@ -5,7 +5,8 @@ reading times (minus an allowed lateness for rows delivered in a later
 hourly file). Each job keeps a small, fixed-size state of mergeable
 statistics (counts, means, co-moments, extremes, last value, host set);
 when the watermark passes the job's deadline the profile is emitted and
-the state dropped, so state holds only jobs whose window is still open.
+the state dropped, so state holds only jobs whose window is still open. A job
+id that is used again with another start or time limit is another job.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from failcast import config
-from failcast.functions.columns import epoch_micros, epoch_seconds, window_micros_per_minute
-from failcast.operators import profiles
+from failcast.functions.columns import deadline, epoch_micros, epoch_seconds, row_id, window_micros_per_minute
+from failcast.operators import models, profiles
 from failcast.session import ship_package
 from failcast.sources.telemetry import UNLABELLED_SCHEMA
+from failcast.streaming import upsert
 from failcast.streaming.profiles_stream import reading_stream
 
 # Per signal: n, mean, m2, min, max, last time, last value, mean of x, Cxx, Cxy, first and last time.
@@ -176,8 +178,8 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
             _merge(st["stats"], k, x[present], pdf[s].to_numpy(dtype="float64", na_value=np.nan)[present])
     st["hosts"] = sorted(hosts)
     state.update(tuple(st[f] for f in STATE_SCHEMA.fieldNames()))
-    if st["deadline_ms"] is not None:
-        state.setTimeoutTimestamp(int(st["deadline_ms"]))
+    # Readings within the allowed lateness may follow their job's deadline; the job then closes as soon as the watermark moves.
+    state.setTimeoutTimestamp(max(int(st["deadline_ms"]), state.getCurrentWatermarkMs() + 1))
     return
     yield
 
@@ -197,7 +199,7 @@ def deadline_closed_stream(readings: DataFrame, pct: float = config.WINDOW_PCT,
     )
     return (
         windowed.withWatermark("_event", lateness)
-        .groupBy("cluster", "jid")
+        .groupBy("cluster", "jid", "_start_us", "timelimit")
         .applyInPandasWithState(_update, _output_schema(), STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
 
@@ -223,4 +225,33 @@ def start_deadline_closed_profiles(
     )
 
 
-__all__ = ["deadline_closed_stream", "start_deadline_closed_profiles"]
+def start_live_predictions(
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    fitted: dict[str, models.ClusterModel],
+    pct: float = config.WINDOW_PCT,
+    files_per_batch: int = 1,
+    lateness: str = "3 hours",
+) -> StreamingQuery:
+    """Start (or resume) scoring every job once, when its early window has closed.
+
+    Each batch publishes its own folder in ``table`` at most once, so a stop neither
+    loses nor repeats a prediction.
+    """
+    closed = deadline_closed_stream(reading_stream(spark, source_dir, UNLABELLED_SCHEMA, files_per_batch), pct, lateness)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # one pass over the stream's state, whatever the number of models
+        scored = models.score_all(batch, fitted).select(
+            row_id().alias("row_id"), "cluster", "jid", "start_time", "timelimit_min",
+            deadline(pct, timelimit="timelimit_min").alias("deadline"), F.col("probability").alias("failure_probability"),
+        )
+        upsert.write_once(scored, table, "rows", batch_id)
+        batch.unpersist()
+
+    query = closed.writeStream.outputMode("append").option("checkpointLocation", f"{table}/_checkpoint").foreachBatch(write)
+    return query.trigger(availableNow=True).start()
+
+
+__all__ = ["deadline_closed_stream", "start_deadline_closed_profiles", "start_live_predictions"]

@@ -81,6 +81,12 @@ def test_deadline_stream_agrees_with_batch(spark, data_root):
     deadline_stream.start_deadline_closed_profiles(spark, landing, table).awaitTermination()
     got = spark.read.parquet(f"{table}/rows").toPandas().set_index(["cluster", "jid"])
     want = jobs.build_unlabelled_profiles(spark, odd).toPandas().set_index(["cluster", "jid"])
+    # An id used for two jobs gives one closed profile for each; the batch profile covers both.
+    early = profiles.early_window_readings(tables.scoring_readings(spark, odd))
+    starts = early.groupBy("cluster", "jid").agg(F.count_distinct("start_time", "timelimit").alias("n")).where("n > 1").collect()
+    reused = got.index.isin([(r["cluster"], r["jid"]) for r in starts])
+    assert (got[reused].groupby(level=[0, 1])["n_rows_in_window"].sum() == want["n_rows_in_window"].reindex(got[reused].index.unique())).all()
+    got = got[~reused]
     assert len(got) > 0 and got.index.is_unique and set(got.index) <= set(want.index)
     same = want.loc[got.index]
     assert (got["n_rows_in_window"] == same["n_rows_in_window"]).all()

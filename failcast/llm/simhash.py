@@ -84,7 +84,8 @@ def near_fingerprints(values: np.ndarray, radius: int) -> Iterator[tuple[int, in
         first, rest = rest[0], rest[1:]
         todo = [first]
         while todo and len(rest):
-            near = np.bitwise_count(rest ^ todo.pop()) <= radius
+            # Unsigned, as bitwise_count takes the absolute value of signed numbers.
+            near = np.bitwise_count((rest ^ todo.pop()).view(np.uint64)) <= radius
             if near.any():
                 todo.extend(rest[near])
                 yield from ((int(v), int(first)) for v in rest[near])

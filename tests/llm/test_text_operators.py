@@ -155,6 +155,17 @@ def test_any_three_bits_avoid_some_mask():
         assert any(not m & differing for m in masks)
 
 
+def test_differences_in_the_top_bit_count_like_others():
+    def linked(*bits):
+        values = np.sort(np.array([0, sum(1 << b for b in bits)], np.uint64).view(np.int64))
+        return len(list(simhash.near_fingerprints(values, 3))) == 1
+
+    assert linked(63)
+    assert all(linked(63, b) for b in range(63))
+    assert all(linked(63, b, c) for b in range(63) for c in range(b))
+    assert not linked(60, 61, 62, 63)
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -5,13 +5,14 @@ which runs a grouping genetic algorithm: a crossover injects another solution's
 well-filled sequences whole, takes their pieces out of the old ones and best-fits
 the displaced pieces. Between two epochs each island passes the lengths in its
 best sequences on to the next one, which rebuilds them from its own pieces.
-The emptiest sequences of all islands are then opened and packed together.
+The emptiest sequences of all islands, unless they are full, are then opened and packed together.
 """
 
 from __future__ import annotations
 
+import math
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -24,7 +25,7 @@ from failcast.llm.tables import stored, text_bytes
 from failcast.llm.words import word_bpe
 from failcast.session import ship_package
 
-#: Pieces on an island, solutions on it, crossovers in an epoch, sequences passed on, and sequences reopened at the end.
+#: Pieces on an island, solutions on it, crossovers in an epoch, sequences passed on, and sequences reopened at most at the end.
 ISLAND, POPULATION, CROSSOVERS, MIGRANTS, REOPENED = 8192, 4, 8, 64, 2
 
 
@@ -118,7 +119,7 @@ def evolve(lengths: np.ndarray, capacity: int, rng: np.random.Generator, start:
         spare[length].append(piece)
     rebuilt = []
     for pattern in patterns:
-        need = {x: pattern.count(x) for x in pattern}
+        need = Counter(pattern)
         if all(len(spare[x]) >= n for x, n in need.items()):
             rebuilt.append([spare[x].pop() for x in pattern])
     if rebuilt:
@@ -141,7 +142,7 @@ _SOLVED = "island long, piece_id long, length int, sequence_id long, offset int,
 
 
 def _rows(island: int, ids: np.ndarray, packing: Packing) -> pd.DataFrame:
-    """A row per piece; ``place`` numbers the sequences from the fullest, from the emptiest as -1, -2 and so on."""
+    """A row per piece; ``place`` numbers the sequences from the fullest; those to reopen are -1, -2 and so on from the emptiest."""
     order = packing.fullest()
     groups = [packing.groups[g] for g in order]
     pieces = np.array([p for g in groups for p in g], np.int64)
@@ -150,7 +151,8 @@ def _rows(island: int, ids: np.ndarray, packing: Packing) -> pd.DataFrame:
     before = np.cumsum(lengths) - lengths
     first = np.r_[True, place[1:] != place[:-1]] if len(place) else np.zeros(0, bool)
     start = np.flatnonzero(first)[np.cumsum(first) - 1]
-    place = np.where(place >= len(groups) - REOPENED, place - len(groups), place)
+    reopened = min(REOPENED, sum(free > 0 for free in packing.free.values()))
+    place = np.where(place >= len(groups) - reopened, place - len(groups), place)
     return pd.DataFrame({"island": island, "piece_id": ids[pieces], "length": lengths, "sequence_id": ids[pieces[start]], "offset": before - before[start], "place": place})
 
 
@@ -177,8 +179,11 @@ def pack_lengths(pieces: DataFrame, capacity: int) -> DataFrame:
 
     whole = pieces.where(F.col("length") == capacity).select("piece_id", F.col("piece_id").alias("sequence_id"), F.lit(0).alias("offset"))
     done, rest = [whole], pieces.where(F.col("length") < capacity)
+    most = math.inf
     while True:
-        islands = 1 + rest.count() // ISLAND
+        # At most half as many islands each time: this ends even where an island's pieces fill no sequence. What is
+        # reopened on two islands has less than 2 * REOPENED * capacity tokens, so no island outgrows that or ISLAND by much.
+        islands = min(1 + rest.count() // ISLAND, most)
         dealt = rest.select(F.pmod(F.xxhash64("piece_id"), F.lit(islands)).alias("island"), "piece_id", F.col("length").cast("int"))
         solved = stored(dealt.groupBy("island").applyInPandas(first_epoch, _SOLVED), "first-epoch")
         migrants = solved.where(F.col("place").between(0, MIGRANTS - 1)).withColumn("island", (F.col("island") + 1) % islands)
@@ -187,6 +192,7 @@ def pack_lengths(pieces: DataFrame, capacity: int) -> DataFrame:
             return reduce(DataFrame.union, [*done, solved.select("piece_id", "sequence_id", "offset")])
         done.append(solved.where("place >= 0").select("piece_id", "sequence_id", "offset"))
         rest = solved.where("place < 0").select("piece_id", "length")
+        most = (islands + 1) // 2
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:

@@ -218,6 +218,15 @@ def test_packing_over_several_islands(spark):
     assert packed.count() == 20_000 and fullest <= 1000 and n <= 1.01 * total / 1000
 
 
+@pytest.mark.parametrize(("n", "one_in", "capacity"), [(9_000, 1, 4096), (100_000, 3, 4096), (20_000, 1, 50_000)])
+def test_packing_ends_with_many_empty_texts(spark, n, one_in, capacity):
+    other = 2 + F.pmod(F.xxhash64("id"), F.lit(900))
+    pieces = spark.range(n).select(F.col("id").alias("piece_id"), F.when(F.col("id") % one_in == 0, 1).otherwise(other).cast("long").alias("length"))
+    packed = packing.pack_lengths(pieces, capacity).join(pieces, "piece_id")
+    total, sequences, fullest = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).agg(F.sum("n"), F.count("*"), F.max("n")).first()
+    assert packed.count() == n and fullest <= capacity and sequences <= 1.01 * total / capacity + 1
+
+
 def test_fertility_counts_and_verdicts(docs, nothing):
     texts = {r[0]: r[1] for r in rows()}
     for r in fertility.judge_documents(docs).collect():

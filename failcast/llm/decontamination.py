@@ -1,9 +1,10 @@
 """Training documents that hold benchmark passages, exact or edited.
 
-Each benchmark passage is searched by its rare word n-grams, as counted over
-all documents. Where one occurs in a document, Smith-Waterman alignment scores
-the surrounding words against the whole passage, which tolerates replaced,
-added and missing words.
+Each benchmark passage is searched by its word n-grams, however common they are.
+Where one occurs in a document, Smith-Waterman alignment scores the surrounding
+words against the whole passage, which tolerates replaced, added and missing
+words. Surroundings that have too few of the passage's words for the least score
+aren't aligned.
 """
 
 from __future__ import annotations
@@ -47,6 +48,12 @@ def align(item: np.ndarray, window: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def highest_score(item: np.ndarray, window: np.ndarray) -> int:
+    """A score that no alignment of the two exceeds: every word of ``window`` that ``item`` has counts as a match."""
+    total = np.cumsum(np.r_[0, np.where(np.isin(window, item), MATCH, max(MISMATCH, -GAP))])
+    return int((total - np.minimum.accumulate(total)).max())
+
+
 class PassageIndex:
     """The n-grams of some benchmark passages and where they occur in them."""
 
@@ -86,21 +93,6 @@ class PassageIndex:
         hit = self.keys[key] == codes[at]
         return at[hit], key[hit]
 
-    def keep_rare(self, counts: np.ndarray, common: float) -> None:
-        """Keep as seeds the n-grams that occur at most ``common`` times as often as is usual for their passage.
-
-        What is usual is the median over the passage's n-grams that occur at all. So phrases of
-        everyday words go, while a passage keeps seeds however many copies of it there are.
-        """
-        by_item: dict[int, list[int]] = defaultdict(list)
-        for key, places in self.places.items():
-            for item, _ in places:
-                if counts[key]:
-                    by_item[item].append(int(counts[key]))
-        most = {item: common * float(np.median(found)) for item, found in by_item.items()}
-        rare = {key: [(item, at) for item, at in places if 0 < counts[key] <= most.get(item, 0)] for key, places in self.places.items()}
-        self.places = {key: places for key, places in rare.items() if places}
-
     def matches(self, text: bytes, least: float) -> Iterator[tuple[object, float, int, int]]:
         """Passages that ``text`` holds: id, score, and the words of the text between which it lies."""
         numbers = self.numbers(words_of(text))
@@ -110,18 +102,20 @@ class PassageIndex:
                 size = len(self.items[item])
                 start, stop = max(position - at - size // 4, 0), position - at + size + size // 4 + 1
                 if windows[item] and start <= windows[item][-1][1]:
-                    windows[item][-1][1] = max(stop, windows[item][-1][1])
+                    last = windows[item][-1]
+                    last[:] = min(start, last[0]), max(stop, last[1])
                 else:
                     windows[item].append([start, stop])
         for item, spans in windows.items():
             size = len(self.items[item])
-            score, end = max((s, a + e) for a, b in spans for s, e in [align(self.items[item], numbers[a:b])])
+            likely = [(a, b) for a, b in spans if highest_score(self.items[item], numbers[a:b]) >= least * MATCH * size]
+            score, end = max(((s, a + e) for a, b in likely for s, e in [align(self.items[item], numbers[a:b])]), default=(-1, 0))
             if score >= least * MATCH * size:
                 yield self.ids[item], score / (MATCH * size), max(end - size, 0), end
 
 
 def find_passages(
-    docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, common: float = 10.0, least: float = 0.5, block_bytes: int = 16_000_000
+    docs: DataFrame, benchmark: DataFrame, seed_words: int = 3, least: float = 0.5, block_bytes: int = 16_000_000
 ) -> DataFrame:
     """Pairs of documents and the benchmark passages (``item_id``, ``text``) that they hold.
 
@@ -132,7 +126,7 @@ def find_passages(
     each get their rows, repeated passages count once.
 
     The passages go to the tasks in blocks of about ``block_bytes``, so a benchmark of
-    any size can be searched; the documents are read twice for each block and
+    any size can be searched; the documents are read once for each block and
     never shuffled.
     """
     ship_package(docs.sparkSession)
@@ -145,19 +139,6 @@ def find_passages(
     def search(block: int) -> DataFrame:
         index = PassageIndex([(r[0], bytes(r[1])) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()], seed_words)
 
-        def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            total = np.zeros(len(index.keys), np.int64)
-            for batch in batches:
-                for text in batch["text"]:
-                    np.add.at(total, index.find(index.numbers(words_of(text)))[1], 1)
-            found = np.flatnonzero(total)
-            yield pd.DataFrame({"key": found, "n": total[found]})
-
-        counts = np.zeros(len(index.keys), np.int64)
-        for key, n in texts.select("text").mapInPandas(count, "key long, n long").groupBy("key").agg(F.sum("n")).toPandas().to_numpy():
-            counts[key] = n
-        index.keep_rare(counts, common)
-
         def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 found = [

@@ -196,6 +196,14 @@ def test_edited_benchmark_passages_are_found(spark, nothing):
     assert decontamination.find_passages(docs, benchmark.where("false")).count() == 0
 
 
+def test_many_copies_of_one_edited_passage_are_found(spark):
+    words = [f"w{i}" for i in range(40)]
+    edited = " ".join(f"new{i}" if i % 4 == 3 else w for i, w in enumerate(words))
+    docs = spark.createDataFrame([(0, " ".join(words)), *((i, f"before {edited} after") for i in range(1, 40))], "doc_id long, text string")
+    found = decontamination.find_passages(docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == set(range(40))
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failcast.llm import decontamination, fertility, packing, pii, ppm, quality_classifier, secret_scan, simhash, token_counts, url_filter
+from failcast.llm import (
+    collocations, decontamination, fertility, license_scan, packing, pii, ppm, quality_classifier, secret_scan, simhash, token_counts, url_filter,
+)
 from failcast.llm.tables import read_table
 
 
@@ -59,3 +61,13 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every page is allowed or blocked, by a rule or through its aliases."""
     return url_filter.judge_pages(read_table(spark, folder, "pages"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
+
+
+def licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return license_scan.label_licences(read_table(spark, folder, "documents"))

@@ -24,48 +24,54 @@ PATTERNS = {
 WINDOW = 20
 #: Bits per character that some window must reach, by character class; a window of 20 reaches 4.32 at most.
 HEX_BITS, MIXED_BITS = 3.2, 3.8
-#: Harmless: placeholders, alphabets, UUIDs, and paths or dashed names made of plain words.
+#: Characters of candidates.
+CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
+#: Harmless: placeholders, alphabets and UUIDs.
 ALLOWED = (
     r"(?i)example|sample|placeholder|changeme|dummy|your[_-]",
     r"(?i)abcdefgh|01234567",
     r"(?i)^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
-    r"^[A-Za-z]*([/_=+-]+([A-Za-z]*|[0-9]*))*$",
 )
+#: Paths and dashed names made of plain words have none of these: a digit in front, or letters and digits side by side.
+MIXED = "^[0-9]|[A-Za-z][0-9]|[0-9][A-Za-z]"
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits per character, of any ``window`` characters in a row.
 
-    The sum of n log2 n over the counts n of a window's characters is kept
-    while the window slides: each step changes two counts, so it adds and
-    subtracts their terms only. A shorter value is one window.
+    The counts n of the window's characters and the sum of n log2 n are kept
+    while the window slides: each step changes two counts and adds and
+    subtracts their terms only. A shorter value is one window. Characters
+    outside :data:`CHARACTERS` count as one.
     """
     term = lambda n: F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
+    number = lambda c: F.instr(F.lit(CHARACTERS), c)
+    none = F.lit([0] * (len(CHARACTERS) + 1))
 
     def slide(chars: Column) -> Column:
         width = F.least(F.size(chars), F.lit(window))
-        count = lambda part, c: F.size(F.filter(part, lambda x: x == c))
-        first = let(F.slice(chars, 1, window), lambda part: F.aggregate(F.array_distinct(part), F.lit(0.0), lambda s, c: s + term(count(part, c))))
+        fill = lambda counts, c: F.transform(counts, lambda n, at: n + (at == c).cast("int"))
+        total = lambda counts: F.aggregate(counts, F.lit(0.0), lambda s, n: s + term(n))
 
         def step(state: Column, i: Column) -> Column:
-            # The characters that stay, without the one that leaves (i) and the one that enters (i + window).
-            stay, leaves, enters = F.slice(chars, i + 1, window - 1), F.element_at(chars, i), F.element_at(chars, i + window)
-            change = let(
-                F.struct(count(stay, leaves).alias("old"), count(stay, enters).alias("new")),
-                lambda n: term(n["new"] + 1) - term(n["new"]) - term(n["old"] + 1) + term(n["old"]),
-            )
-            return let(state["sum"] + change, lambda s: F.struct(s.alias("sum"), F.least(state["low"], s).alias("low")))
+            leaves, enters = F.element_at(chars, i), F.element_at(chars, i + window)
+            old, new = F.get(state["counts"], leaves), F.get(state["counts"], enters)
+            change = term(old - 1) - term(old) + term(new + 1) - term(new)
+            counts = F.transform(state["counts"], lambda n, at: n + (at == enters).cast("int") - (at == leaves).cast("int"))
+            moved = lambda s: F.struct(s.alias("sum"), F.least(state["low"], s).alias("low"), counts.alias("counts"))
+            return F.when(leaves == enters, state).otherwise(let(state["sum"] + change, moved))
 
         steps = F.when(F.size(chars) > window, F.sequence(F.lit(1), F.size(chars) - window)).otherwise(F.array().cast("array<int>"))
-        start = let(first, lambda s: F.struct(s.alias("sum"), s.alias("low")))
+        first = F.aggregate(F.slice(chars, 1, window), none, fill)
+        start = let(first, lambda counts: F.struct(total(counts).alias("sum"), total(counts).alias("low"), counts.alias("counts")))
         return F.aggregate(steps, start, step, lambda s: F.log2(width.cast("double")) - s["low"] / width)
 
-    return F.when(F.length(value) > 0, let(F.split(value, ""), slide)).otherwise(0.0)
+    return F.when(F.length(value) > 0, let(F.transform(F.split(value, ""), number), slide)).otherwise(0.0)
 
 
 def _random(value: Column) -> Column:
     """Whether a candidate looks like a random key: both letters and digits, not allowed, high entropy."""
-    allowed = F.lit(False)
+    allowed = ~value.rlike(MIXED)
     for pattern in ALLOWED:
         allowed = allowed | value.rlike(pattern)
     least = F.when(value.rlike("^[0-9A-Fa-f]+$"), HEX_BITS).otherwise(MIXED_BITS)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from failcast.llm.components import connected_components
-from failcast.llm.tables import match_documents, stored, text_bytes, text_key
+from failcast.llm.tables import join_spread, match_documents, stored, text_bytes, text_key
 from failcast.session import ship_package
 
 SEED = 42
@@ -143,7 +143,7 @@ def group_documents(docs: DataFrame, shingle_words: int = 3, radius: int = 3) ->
     groups = connected_components(fingerprint_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     members = distinct.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     named = members.join(members.groupBy("component").agg(F.min("first_id").alias("component_id")), "component")
-    return prints.join(named.select("fingerprint", "component_id"), "fingerprint").select("doc_id", "text_key", "fingerprint", "component_id")
+    return join_spread(prints, named.select("fingerprint", "component_id"), ["fingerprint"]).select("doc_id", "text_key", "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:

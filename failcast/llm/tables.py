@@ -24,14 +24,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def unused_name(df: DataFrame, base: str) -> str:
-    """A column name that ``df`` doesn't have, whatever its letter case."""
-    taken = {c.lower() for c in df.columns}
-    while base in taken:
-        base += "_"
-    return base
-
-
 def text_bytes(docs: DataFrame, text_col: str = "text") -> Column:
     """The text as UTF-8 bytes, NULL as empty: what the Python steps read."""
     return F.coalesce(docs[text_col].cast("binary"), F.lit(b""))
@@ -49,3 +41,13 @@ def match_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """
     keys = keys.select(F.col("doc_id").alias("_key_id"), F.col("text_key").alias("_key_text"))
     return docs.join(keys, docs["doc_id"].eqNullSafe(keys["_key_id"]) & (text_key(docs) == keys["_key_text"]), how)
+
+
+def join_spread(many: DataFrame, one: DataFrame, on: list[str], copies: int = 16) -> DataFrame:
+    """Left join of ``many`` with ``one``, which has each key once, where a few keys may have most rows of ``many``.
+
+    The rows of a key are spread over ``copies`` tasks, and ``one`` is repeated for each.
+    """
+    part = F.pmod(F.xxhash64(*many.columns), F.lit(copies)).cast("int")
+    repeated = one.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return many.withColumn("_part", part).join(repeated, [*on, "_part"], "left").drop("_part")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from failcast.llm.components import connected_components
-from failcast.llm.tables import stored
+from failcast.llm.tables import join_spread, stored
 
 #: verdict, host, start of the path
 RULES = (
@@ -60,18 +60,38 @@ def canonical_address(url: Column) -> Column:
     return F.concat(host, path, F.when(F.size(kept) > 0, F.concat(F.lit("?"), F.array_join(kept, "&"))).otherwise(""))
 
 
+def _without_dots(path: Column) -> Column:
+    """A path with its ``.`` and ``..`` parts carried out."""
+    parts = F.split(path, "/")
+    up = lambda kept: F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda kept, p: F.when(p == "..", up(kept)).when(p == ".", kept).otherwise(F.array_append(kept, p)))
+    # A path that ends in dots names a folder.
+    return F.when(path.rlike(r"(?:^|/)\.\.?(?:/|$)"), F.concat(F.array_join(kept, "/"), F.when(path.rlike(r"/\.\.?$"), "/").otherwise(""))).otherwise(path)
+
+
+def resolved(link: Column, url: Column) -> Column:
+    """The whole address of a ``link`` in the page at ``url``."""
+    scheme, host = F.regexp_extract(url, r"^((?s:.*?):)//", 1), F.regexp_extract(url, r"^((?s:.*?)://[^/?#]*)", 1)
+    page = F.regexp_extract(url, r"^([^?#]*)", 1)
+    folder = F.when(path_of(url) == "", "/").otherwise(F.regexp_extract(path_of(url), r"^(.*/)", 1))
+    path, rest = F.regexp_extract(link, r"^([^?#]*)", 1), F.regexp_extract(link, r"^[^?#]*(.*)$", 1)
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.startswith("//"), F.concat(scheme, link))
+        .when(link.startswith("/"), F.concat(host, _without_dots(path), rest))
+        .when(path == "", F.concat(page, rest))
+        .otherwise(F.concat(host, _without_dots(F.concat(folder, path)), rest))
+    )
+
+
 def alias_links(pages: DataFrame) -> DataFrame:
     """``source`` and ``target`` for each page and the address that its HTML redirects to or calls canonical.
 
-    Targets without a host belong to the page's own.
+    Targets without a host belong to the page's own, those without a leading slash to the page's folder.
     """
     targets = F.array(*(F.regexp_extract("html", pattern, 1) for pattern in (_CANONICAL, _REFRESH)))
     found = pages.where("html is not null and url like '%://%'").select("url", F.explode(F.filter(targets, lambda t: t != "")).alias("to"))
-    base = F.regexp_extract("url", r"^((?s:.*?)://[^/?#]*)", 1)
-    whole = F.when(F.col("to").contains("://"), F.col("to")).when(F.col("to").startswith("//"), F.concat(F.lit("http:"), "to")).otherwise(
-        F.concat(base, F.when(F.col("to").startswith("/"), "").otherwise("/"), "to")
-    )
-    return found.select(F.col("url").alias("source"), whole.alias("target"))
+    return found.select(F.col("url").alias("source"), resolved(F.col("to"), F.col("url")).alias("target"))
 
 
 def judge_pages(pages: DataFrame, redirects: DataFrame | None = None, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -104,7 +124,7 @@ def judge_pages(pages: DataFrame, redirects: DataFrame | None = None, rules: tup
     grouped = by_address.join(groups, "address", "left").withColumn("component", F.coalesce("component", "address"))
     decided = grouped.groupBy("component").agg(F.max("allowed").alias("allowed"), F.max("blocked").alias("blocked")).where("allowed is not null")
     aliases = grouped.select("address", "component").join(decided, "component").select("address", F.when(F.col("allowed"), "allow").otherwise("block").alias("group_verdict"))
-    return rows.join(aliases, "address", "left").select(
+    return join_spread(rows, aliases, ["address"]).select(
         "page_id", "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", "group_verdict", F.lit("allow")).alias("verdict"),
         (F.col("fit").isNull() & F.col("group_verdict").isNotNull()).alias("aliases_decided"),
     )

@@ -84,6 +84,21 @@ def test_context_and_checksums_decide_on_doubtful_numbers(spark):
     assert masked[0]["text"] == "bank account <iban>" and masked[0]["n_chars"] == 19 and masked[3]["text"] == texts[3]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published examples of account numbers, which belong to nobody.
+    text = "ES91 2100 0418 4502 0005 1332 BIC, DE89370400440532013000 and DE89370400440532013001"
+    [row] = pii.count_personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row["spans"] == "iban:0:29,iban:35:57"
+
+
+@pytest.mark.parametrize("part", ["a-1-", "/", "=", "ab1/", "1 ", "7", "AB12", "a@b.", ".c", "token="])
+def test_very_long_texts_of_one_pattern(spark, part):
+    """A million characters that invite deep recursion or repeated scanning."""
+    docs = spark.createDataFrame([(1, "a@b" + part * (1_000_000 // len(part)))], "doc_id long, text string")
+    assert secret_scan.count_secrets(docs).count() == pii.count_personal_data(docs).count() == 1
+    assert len(secret_scan.count_secrets(docs).collect()) == len(pii.count_personal_data(docs).collect()) == 1
+
+
 def test_secret_spans(docs, nothing):
     name = "".join(f"[{c}{c.upper()}]" for c in "password") + "|" + "|".join("".join(f"[{c}{c.upper()}]" for c in w) for w in ("passwd", "secret", "token"))
     kinds = [
@@ -313,6 +328,24 @@ def test_quality_of_odd_rows(docs, nothing):
     assert quality_classifier.score_documents(nothing, ones).count() == 0
 
 
+@pytest.mark.parametrize(
+    "link, page, want",
+    [
+        ("c.html", "http://h.net/a/b.html?x", "http://h.net/a/c.html"), ("?q=1", "http://h.net/a/b.html?x#y", "http://h.net/a/b.html?q=1"),
+        ("../c?d", "http://h.net/a/b/d", "http://h.net/a/c?d"), ("../../../c", "http://h.net/a/b", "http://h.net/c"), ("c", "http://h.net", "http://h.net/c"),
+        ("/x/./y/..", "http://h.net/a", "http://h.net/x/"), ("//o.net/x", "https://h.net", "https://o.net/x"), ("http://o.net/..", "http://h.net/a", "http://o.net/.."),
+    ],
+)
+def test_links_are_resolved_against_their_page(spark, link, page, want):
+    assert spark.range(1).select(url_filter.resolved(F.lit(link), F.lit(page))).first()[0] == want
+
+
+def test_a_page_takes_the_block_of_a_relative_alias(spark):
+    pages = [(1, "http://b.com/de/a.html", None), (2, "http://b.com/x/b.html", '<link rel="canonical" href="../de/a.html">'), (3, "http://b.com/x/c.html", None)]
+    judged = by_id(url_filter.judge_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).withColumnRenamed("page_id", "doc_id"))
+    assert [judged[i]["verdict"] for i in (1, 2, 3)] == ["block", "block", "allow"]
+
+
 def test_url_rules_and_aliases(spark):
     pages = [
         (1, "http://a.net/x", '<link rel="canonical" href="http://b.com/de/1">', "k"), (2, "HTTP://B.com/de/1?q#f", None, "k"), (3, None, None, None),

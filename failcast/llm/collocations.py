@@ -26,7 +26,7 @@ SEED = 42
 #: Bits of the filter that marks frequent phrases; it has this size for any corpus. A bucket is what Spark's bitmaps hold.
 FILTER_BITS, _BUCKET = 1 << 27, 1 << 15
 #: Places that a task counts together, and words that it remembers.
-_TOGETHER, _LIMIT = 2_000_000, 500_000
+_TOGETHER, _LIMIT = 1_000_000, 150_000
 _BORDER = b"\xff"  # UTF-8 never has this byte
 _MARKED = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 
@@ -39,15 +39,16 @@ def occurrences(docs: DataFrame, attempt: int) -> DataFrame:
     """
 
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, dict[bytes, int]] = {}
+        known: dict[bytes, dict[bytes, int]] = {}  # of each language
         for batch in batches:
             rows = []
             for language, text in zip(batch["language"], batch["text"]):
                 words = text.lower().translate(_MARKED).replace(_BORDER, b" \xff ").replace(b"\t", b" ").split(b" ")
                 numbers = known.setdefault(language, {b"": 0, _BORDER: 0})
                 new = set(words).difference(numbers)
-                if len(numbers) + len(new) > _LIMIT:
-                    numbers = known[language] = {b"": 0, _BORDER: 0}
+                if sum(map(len, known.values())) + len(new) > _LIMIT:
+                    known.clear()
+                    numbers = known.setdefault(language, {b"": 0, _BORDER: 0})
                     new = set(words).difference(numbers)
                 for word in new:
                     numbers[word] = xxhash.xxh64_intdigest(b"%d %b %b" % (attempt, language, word), SEED)

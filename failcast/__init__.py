@@ -2,4 +2,4 @@
 
 # Part of every forecast run's fingerprint: a change of stage semantics bumps it,
 # so finished stages of an older version are never reused.
-__version__ = "0.1.1"
+__version__ = "0.2.0"

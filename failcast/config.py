@@ -67,11 +67,10 @@ WATCH_LIST: tuple[str, ...] = ("n_rows_in_window", "wait_time_sec", "n_hosts_in_
 NON_FEATURES: tuple[str, ...] = ("cluster", "jid", "exitcode", "start_time", "submit_time", "label")
 CATEGORICAL: tuple[str, ...] = ("account", "queue")
 
-# Boosted trees: number of trees, depth, learning rate, seed.
+# Boosted trees: number of trees, depth, learning rate.
 GBT_TREES = 300
 GBT_DEPTH = 6
 GBT_STEP = 0.05
-GBT_SEED = 42
 
 
 @dataclass(frozen=True)

@@ -5,11 +5,10 @@ where ``precision(s)`` counts every row scored at least ``s``. Equal scores
 form one threshold.
 
 The exact form needs, for every distinct score, the counts of all rows
-scored at or above it: a prefix sum over the score order. Instead of one
-window over a whole cluster (one task), scores are cut into fixed-width
-buckets; bucket totals (a bounded table) give each bucket's offset, and a
-window per bucket finishes the prefix sum. Rows with the same score are
-collapsed first, so a hot score costs one row.
+scored at or above it: a running sum over the score order. Rows with the same
+score are collapsed first, so the input is read once and a hot score costs one
+row. The distinct scores are then sorted into blocks by their own distribution, and
+each block is summed up in a task of its own.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+from failcast.operators.running import sorted_blocks, with_earlier
 
 
 def _bucket(score: str, buckets: int) -> F.Column:
@@ -26,56 +25,29 @@ def _bucket(score: str, buckets: int) -> F.Column:
     return F.least(F.floor(s * F.lit(float(buckets))), F.lit(buckets - 1)).cast("int")
 
 
-def _per_score(scored: DataFrame, score: str, label: str) -> DataFrame:
-    return scored.groupBy("cluster", F.col(score).alias("_s")).agg(
-        F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == 1).alias("_p")
-    )
-
-
-def _summary(ap_parts: DataFrame, scored: DataFrame, clusters: DataFrame, label: str, name: str) -> DataFrame:
-    totals = scored.groupBy("cluster").agg(
-        F.count(F.lit(1)).alias("n_val"), F.count_if(F.col(label) == 1).alias("n_pos")
-    )
-    out = clusters.select("cluster").join(totals, "cluster", "left").join(ap_parts, "cluster", "left")
-    n_val = F.coalesce(F.col("n_val"), F.lit(0)).cast("long")
-    n_pos = F.coalesce(F.col("n_pos"), F.lit(0)).cast("long")
+def _summary(steps: DataFrame, clusters: DataFrame, name: str) -> DataFrame:
+    """One row per cluster of ``clusters`` from ``steps``: rows ``_n``, positives ``_p`` and ``_term`` of each threshold."""
+    totals = steps.groupBy("cluster").agg(F.sum("_n").alias("n_val"), F.sum("_p").alias("n_pos"), F.sum("_term").alias("_sum"))
+    out = clusters.select("cluster").join(totals, "cluster", "left")
+    n_val, n_pos = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("n_val", "n_pos"))
     defined = (n_pos > 0) & (n_pos < n_val)
-    return out.select(
-        "cluster",
-        n_val.alias("n_val"),
-        n_pos.alias("n_pos"),
-        F.when(defined, F.col("_sum") / n_pos.cast("double")).otherwise(F.lit(None).cast("double")).alias(name),
-    )
+    return out.select("cluster", n_val.alias("n_val"), n_pos.alias("n_pos"), F.when(defined, F.col("_sum") / n_pos.cast("double")).alias(name))
 
 
-def average_precision(
-    scored: DataFrame,
-    clusters: DataFrame,
-    score: str = "score",
-    label: str = "label",
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+def average_precision(scored: DataFrame, clusters: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Exact average precision per cluster of ``clusters``; NULL unless both labels occur.
 
-    ``scored`` has ``cluster``, a score in [0, 1] and a 0/1 label.
+    ``scored`` has ``cluster``, a score and a 0/1 label. Rows without a score rank last.
     """
-    per_score = _per_score(scored, score, label).withColumn("_b", _bucket("_s", buckets))
-    per_bucket = per_score.groupBy("cluster", "_b").agg(F.sum("_n").alias("_bn"), F.sum("_p").alias("_bp"))
-    above = Window.partitionBy("cluster").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "cluster",
-        "_b",
-        F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"),
-        F.coalesce(F.sum("_bp").over(above), F.lit(0)).alias("_op"),
+    # The negative score sorts the highest first; NaN is above all numbers.
+    last_first = F.coalesce(-F.col(score).cast("double"), F.lit(float("nan"))).alias("_s")
+    per_score = scored.where("cluster is not null").groupBy("cluster", last_first).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == 1).alias("_p")
     )
-    # One row per cluster and bucket: bounded by the bucket count, whatever the data size.
-    with_offsets = per_score.join(F.broadcast(offsets), ["cluster", "_b"])
-    upto = Window.partitionBy("cluster", "_b").orderBy(F.col("_s").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cum_n = F.col("_on") + F.sum("_n").over(upto)
-    cum_p = F.col("_op") + F.sum("_p").over(upto)
-    steps = with_offsets.select("cluster", (F.col("_p") * (cum_p / cum_n)).alias("_term"))
-    parts = steps.groupBy("cluster").agg(F.sum("_term").alias("_sum"))
-    return _summary(parts, scored, clusters, label, "ap")
+    blocks = sorted_blocks(scored.sparkSession, per_score, ["cluster"], ["_s"], "distinct-scores")
+    above = with_earlier(blocks, ["cluster"], ["_s"], {"_n_above": ("sum", F.col("_n")), "_p_above": ("sum", F.col("_p"))})
+    precision = (F.col("_p_above") + F.col("_p")) / (F.col("_n_above") + F.col("_n"))
+    return _summary(above.withColumn("_term", F.col("_p") * precision), clusters, "ap")
 
 
 def binned_average_precision(
@@ -94,11 +66,8 @@ def binned_average_precision(
         F.count(F.lit(1)).alias("_n"), F.count_if(F.col(label) == 1).alias("_p")
     )
     upto = Window.partitionBy("cluster").orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    steps = per_bucket.select(
-        "cluster", (F.col("_p") * (F.sum("_p").over(upto) / F.sum("_n").over(upto))).alias("_term")
-    )
-    parts = steps.groupBy("cluster").agg(F.sum("_term").alias("_sum"))
-    return _summary(parts, scored, clusters, label, "ap_approx")
+    term = F.col("_p") * (F.sum("_p").over(upto) / F.sum("_n").over(upto))
+    return _summary(per_bucket.withColumn("_term", term), clusters, "ap_approx")
 
 
 def macro_average_precision(per_cluster: DataFrame, ap: str = "ap") -> DataFrame:

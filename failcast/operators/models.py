@@ -1,13 +1,8 @@
-"""One boosted-tree failure classifier per cluster, with MLlib.
-
-Each cluster's model is a ``PipelineModel``: a SQL step that fills numeric
-gaps with a low sentinel (MLlib trees reject missing values; a sentinel
-below every real value lets a split separate "missing" from the rest),
-``StringIndexer`` for account and queue with the training levels in
-ascending order (unseen and NULL values share the extra "missing" index),
-``VectorAssembler`` and ``GBTClassifier``. Fitting runs on the cluster's
-training rows only and is distributed by MLlib; the driver only loops over
-the (few) clusters.
+"""One boosted-tree failure classifier per cluster.
+
+Each cluster's model is fitted to its own training rows only (see
+:mod:`failcast.operators.boosting`). Missing numbers stay missing; account and
+queue are categories with the training levels, and unseen or NULL values count as missing.
 """
 
 from __future__ import annotations
@@ -17,22 +12,17 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from failcast import config
 from failcast.functions.columns import row_id
-from failcast.operators import metrics
+from failcast.operators import boosting, metrics
 from failcast.operators.profiles import model_feature_columns
 
 log = logging.getLogger("failcast")
 
-MISSING = -1.0e30
 MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("cluster", T.StringType()),
@@ -52,11 +42,8 @@ class BoostParams:
     trees: int = config.GBT_TREES
     depth: int = config.GBT_DEPTH
     step: float = config.GBT_STEP
-    seed: int = config.GBT_SEED
-    min_bins: int = 256
     weight_col: str | None = None
-    cache_node_ids: bool = False
-    rows_per_partition: int = 200_000
+    rows_per_task: int = 1_000_000
 
 
 def model_input_table(profiles: DataFrame) -> DataFrame:
@@ -73,73 +60,14 @@ def guard_model_inputs(features: Sequence[str], banned: Sequence[str] = (*config
         raise ValueError(f"outcome columns among the model inputs: {leaked}")
 
 
-def _pipeline(
-    features: Sequence[str], categorical: Sequence[str], n_levels: int, params: BoostParams
-) -> Pipeline:
-    """The cluster's pipeline: gaps filled, categories indexed as such, boosted trees."""
-    numeric = [c for c in features if c not in categorical]
-    fill = ", ".join(f"coalesce(CAST(`{c}` AS DOUBLE), {MISSING}) AS `_f_{c}`" for c in numeric)
-    stages = [SQLTransformer(statement=f"SELECT *, {fill} FROM __THIS__")]
-    inputs = []
-    for c in features:
-        if c in categorical:
-            inputs.append(f"_i_{c}")
-        else:
-            inputs.append(f"_f_{c}")
-    if categorical:
-        stages.append(
-            StringIndexer(
-                inputCols=list(categorical),
-                outputCols=[f"_i_{c}" for c in categorical],
-                stringOrderType="alphabetAsc",
-                handleInvalid="keep",
-            )
-        )
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="_features", handleInvalid="keep"))
-    gbt = GBTClassifier(
-        featuresCol="_features",
-        labelCol="_label",
-        maxIter=params.trees,
-        maxDepth=params.depth,
-        stepSize=params.step,
-        seed=params.seed,
-        maxBins=max(params.min_bins, n_levels + 2),
-        cacheNodeIds=params.cache_node_ids,
-        weightCol="_weight",
-    )
-    stages.append(gbt)
-    return Pipeline(stages=stages)
-
-
-def _levels(train: DataFrame, categorical: Sequence[str]) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL training values per categorical column (bounded by the level count)."""
-    out = {}
-    for c in categorical:
-        out[c] = [r[0] for r in train.where(F.col(c).isNotNull()).select(c).distinct().orderBy(c).collect()]
-    return out
-
-
-def fit_cluster(train: DataFrame, features: Sequence[str], categorical: Sequence[str], params: BoostParams):
-    """Fit one cluster's pipeline; returns the model and its category levels."""
+def fit_cluster(
+    train: DataFrame, features: Sequence[str], categorical: Sequence[str], params: BoostParams
+) -> tuple[boosting.Trees, dict[str, list[str]]]:
+    """Fit one cluster's trees; returns them and the category levels."""
     guard_model_inputs(features)
-    levels = _levels(train, categorical)
-    n_levels = max([len(v) for v in levels.values() if v is not None] or [0])
-    n_rows = train.count()
-    pipe = _pipeline(features, categorical, n_levels, params)
-    # Few rows per task keep tiny fits from paying scheduling costs on idle
-    # partitions; large training sets keep one partition per ``rows_per_partition``.
-    parts = max(1, -(-n_rows // params.rows_per_partition))
-    weight = F.col(params.weight_col).cast("double") if params.weight_col else F.lit(1.0)
-    data = train.withColumn("_label", F.col("label").cast("double")).withColumn("_weight", weight)
-    # MLlib allows no more bins than rows, and a category needs a bin per level and one
-    # for missing values. Copies of a row without weight make up for rows that are too few.
-    short = n_levels + 2 - n_rows
-    if short > 0:
-        copies = data.limit(1).withColumn("_weight", F.explode(F.array_repeat(F.lit(0.0), short)))
-        data = data.unionByName(copies)
-    data = data.repartition(parts)
-    model = pipe.fit(data)
-    return model, levels
+    weight = F.col(params.weight_col) if params.weight_col else F.lit(1.0)
+    model = boosting.fit_trees(train, features, categorical, weight, params.trees, params.depth, params.step, params.rows_per_task)
+    return model, {c: list(v) for c, v in model.binning.levels.items()}
 
 
 def align_features(profiles: DataFrame, features: Sequence[str], categorical: Sequence[str]) -> DataFrame:
@@ -152,17 +80,16 @@ def align_features(profiles: DataFrame, features: Sequence[str], categorical: Se
     return profiles
 
 
-def predict(model: PipelineModel, profiles: DataFrame, features: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+def predict(model: boosting.Trees, profiles: DataFrame, features: Sequence[str], categorical: Sequence[str]) -> DataFrame:
     """``profiles`` with ``probability`` of failure in [0, 1]."""
-    scored = model.transform(align_features(profiles, features, categorical))
-    keep = [c for c in profiles.columns]
-    return scored.select(*keep, vector_to_array("probability").getItem(1).alias("probability"))
+    aligned = align_features(profiles, features, categorical)
+    return aligned.select(*profiles.columns, model.probability(aligned).alias("probability"))
 
 
 @dataclass
 class ClusterModel:
     cluster: str
-    model: PipelineModel | None
+    model: boosting.Trees | None
     features: list[str]
     levels: dict[str, list[str]]
     n_train: int
@@ -181,8 +108,7 @@ def train_and_evaluate(
     """Fit one model per cluster on its train rows and score its validation rows.
 
     ``split`` holds labelled profiles with ``split`` in (train, val). Clusters
-    are fitted concurrently from driver threads; each fit is itself a
-    distributed MLlib job.
+    are fitted concurrently from driver threads; each fit is one Spark job.
     """
     features = list(features or model_feature_columns())
     guard_model_inputs(features)
@@ -222,7 +148,7 @@ def save_models(spark: SparkSession, fitted: Sequence[ClusterModel], folder: str
     """Save each cluster's model under ``folder/model/<cluster>`` and the manifests as JSON."""
     for m in fitted:
         if m.model is not None:
-            m.model.write().save(f"{folder}/model/{m.cluster}")
+            m.model.save(spark, f"{folder}/model/{m.cluster}")
     manifest_frame(spark, fitted).coalesce(1).write.mode("errorifexists").json(f"{folder}/manifest")
 
 
@@ -234,7 +160,7 @@ def load_models(spark: SparkSession, folder: str) -> dict[str, ClusterModel]:
     out = {}
     for r in manifests:
         path = f"{folder}/model/{r['cluster']}"
-        model = PipelineModel.load(path) if store.exists(spark, path) else None
+        model = boosting.Trees.load(spark, path) if store.exists(spark, path) else None
         levels = {k: list(v) for k, v in (r["categorical_levels"] or {}).items()}
         out[r["cluster"]] = ClusterModel(r["cluster"], model, list(r["feature_cols"]), levels, r["n_train"], r["n_val"], r["val_auprc"])
     return out

@@ -131,12 +131,12 @@ def assemble_predictions(
 ) -> DataFrame:
     """One row per distinct required id of a known cluster.
 
-    ``scores`` has ``row_id`` and ``failure_probability``, at most one row
-    per id; scores of ids nobody asked for are dropped by the join. A score
+    ``scores`` has ``row_id`` and ``failure_probability``. Of repeated scores
+    of an id the smallest counts; scores of ids nobody asked for are dropped by the join. A score
     always beats the cluster's base rate.
     """
     ids = distinct_required(required, clusters).where(F.col("cluster").isNotNull())
-    s = scores.select("row_id", F.col("failure_probability").alias("_score"))
+    s = scores.groupBy("row_id").agg(F.min("failure_probability").alias("_score"))
     out = ids.join(s, "row_id", "left").join(F.broadcast(rates.select("cluster", "base_rate")), "cluster", "left")
     return out.select(
         "row_id",

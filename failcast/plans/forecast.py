@@ -77,6 +77,14 @@ class ForecastRun:
 
     # ------------------------------------------------------------ stages
 
+    def _publish_attempt(self, attempt: str, path: str) -> None:
+        """Publish a filled folder, unless another run over the same data has finished this stage meanwhile."""
+        try:
+            store.publish_folder(self.spark, attempt, path)
+        except FileExistsError:
+            if not store.is_complete(self.spark, path):
+                raise
+
     def _stage(self, name: str, build, partition_by: tuple[str, ...] = (), root: str | None = None) -> DataFrame:
         path = f"{root or self.root}/{name}"
         if not store.is_complete(self.spark, path):
@@ -155,7 +163,7 @@ class ForecastRun:
         if not store.is_complete(self.spark, path):
             attempt = f"{path}.attempt-{uuid.uuid4().hex[:12]}"
             models.save_models(self.spark, self.fitted_models(), attempt)
-            store.publish_folder(self.spark, attempt, path)
+            self._publish_attempt(attempt, path)
         return models.load_models(self.spark, path)
 
     def manifest(self) -> DataFrame:
@@ -201,7 +209,7 @@ class ForecastRun:
                 F.count_if(F.col("origin") == "fallback").alias("n_fallback"),
             )
             predictions.report_usage(usage.collect())  # one row per cluster
-            store.publish_folder(self.spark, attempt, path)
+            self._publish_attempt(attempt, path)
         return self.spark.read.parquet(path)
 
     def prediction_file(self) -> str:

@@ -204,7 +204,10 @@ def compare_forecast_settings(
             "n_train", "n_val", "base_rate", count("n_scored"), count("n_fallback"), "val_auprc",
         )
 
+    # Settings that differ in the models only share their profiles and split, which are built once, first.
+    shared = {run.root: run for run in runs.values()}
     with ThreadPoolExecutor(max_workers=len(runs)) as pool:
+        list(pool.map(lambda run: (run.split_parts(), run.unlabelled_profiles()), shared.values()))
         return reduce(DataFrame.unionByName, pool.map(one, runs))
 
 

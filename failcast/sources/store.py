@@ -69,6 +69,11 @@ def _rename_into_place(spark: SparkSession, attempt: str, path: str) -> None:
         raise FileExistsError(f"{path} already exists; stage outputs are never replaced in place")
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), target):
         raise OSError(f"could not publish {attempt} as {path}")
+    # Where another run published between the check and the rename, some file systems move the attempt into its folder.
+    nested = jvm.org.apache.hadoop.fs.Path(target, attempt.rsplit("/", 1)[-1])
+    if fs.exists(nested):
+        fs.delete(nested, True)
+        raise FileExistsError(f"{path} was published by another run meanwhile")
 
 
 def publish(spark: SparkSession, df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

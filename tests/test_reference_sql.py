@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from failcast.plans import jobs, runtime_jobs
+from failcast.plans import insight_jobs, jobs, runtime_jobs
 from helpers import SQL_DIR, assert_same, reference
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
 
 
 def _job(name):
-    for module in (jobs, runtime_jobs):
+    for module in (jobs, runtime_jobs, insight_jobs):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
@@ -23,7 +23,7 @@ def test_matches_reference(spark, sf001, name):
     assert_same(actual, reference(sf001, name))
 
 
-@pytest.mark.parametrize("name", ["labelled_profiles", "unlabelled_profiles", "time_split", "coverage_check"])
+@pytest.mark.parametrize("name", ["labelled_profiles", "unlabelled_profiles", "time_split", "coverage_check", "node_neighbour_load", "job_runs", "failure_hazard"])
 def test_odd_tables(spark, data_root, name):
     """The small copy with NULLs, repeated rows and repeated keys gives the same answers."""
     odd = f"{data_root}/odd"

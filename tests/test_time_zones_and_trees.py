@@ -70,7 +70,7 @@ def test_categories_stay_categories_with_few_rows(spark):
     features, levels = ["queue", "ncores"], 12
     rows = [(f"q{i}", 1, i % 2) for i in range(levels)]
     train = spark.createDataFrame(rows, "queue string, ncores long, label int")
-    model, _ = models.fit_cluster(train, features, ["queue"], models.BoostParams(trees=5, depth=3, min_bins=2))
+    model, _ = models.fit_cluster(train, features, ["queue"], models.BoostParams(trees=5, depth=3, rows_per_task=3))
     scored = models.predict(model, train, features, ["queue"]).select("label", "probability").collect()
     # Labels alternate along the order of the names, which three ordered cuts can't follow.
     assert all((r["probability"] > 0.5) == bool(r["label"]) for r in scored)

@@ -1,7 +1,8 @@
 """Training documents that hold benchmark passages, exact or edited.
 
-Each benchmark passage is searched by its word n-grams, however common they are.
-Where one occurs in a document, Smith-Waterman alignment scores the surrounding
+Each benchmark passage is searched by its rare word n-grams: those that few other
+passages have, and in any case its rarest ones. How often documents have them doesn't matter, so a copy that very many
+documents share is still found. Where a seed occurs in a document, Smith-Waterman alignment scores the surrounding
 words against the whole passage, which tolerates replaced, added and missing
 words. Surroundings that have too few of the passage's words for the least score
 aren't aligned.
@@ -23,6 +24,8 @@ from failcast.llm.tables import match_documents, text_bytes, text_key
 from failcast.session import ship_package
 
 MATCH, MISMATCH, GAP = 2, -1, 1
+#: Passages that may share a seed, and the share of a passage's n-grams, rarest first, that are seeds however common they are.
+COMMON, ALWAYS = 30, 0.25
 _SPACES = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
 
 
@@ -55,7 +58,7 @@ def highest_score(item: np.ndarray, window: np.ndarray) -> int:
 
 
 class PassageIndex:
-    """The n-grams of some benchmark passages and where they occur in them."""
+    """The rare n-grams of some benchmark passages and where they occur in them."""
 
     def __init__(self, items: list[tuple[object, bytes]], seed_words: int) -> None:
         self.n = seed_words
@@ -64,11 +67,18 @@ class PassageIndex:
         self.vocabulary = {w: i for i, w in enumerate(sorted({w for ws in split for w in ws}), 1)}
         self.items = [self.numbers(ws) for ws in split]
         grams = [self.grams(x) for x in self.items]
-        self.keys = np.unique(np.concatenate([*grams, np.zeros(0, np.int64)]))
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        distinct = np.concatenate([*map(np.unique, grams), np.zeros(0, np.int64)])
+        keys, passages = np.unique(distinct, return_counts=True)
+        places = []
         for item, codes in enumerate(grams):
-            for at, key in enumerate(np.searchsorted(self.keys, codes).tolist()):
-                self.places[key].append((item, at))
+            shared = passages[np.searchsorted(keys, codes)]
+            rarest = np.argsort(shared, kind="stable")[: -int(-ALWAYS * len(codes) // 1)]
+            seeds = np.union1d(np.flatnonzero(shared <= COMMON), rarest).astype(int)
+            places += [(int(codes[at]), item, at) for at in seeds.tolist()]
+        self.keys = np.unique(np.array([code for code, _, _ in places], np.int64))
+        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for key, (_, item, at) in zip(np.searchsorted(self.keys, [code for code, _, _ in places]).tolist(), places):
+            self.places[key].append((item, at))
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
@@ -137,9 +147,11 @@ def find_passages(
     schema.add(items.schema["item_id"])
 
     def search(block: int) -> DataFrame:
-        index = PassageIndex([(r[0], bytes(r[1])) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()], seed_words)
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()  # about block_bytes
+        shared = docs.sparkSession.sparkContext.broadcast(PassageIndex([(r[0], bytes(r[1])) for r in rows], seed_words))
 
         def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            index = shared.value
             for batch in batches:
                 found = [
                     (doc, key, score, first, end, item)

@@ -3,7 +3,9 @@
 Natural text in a language that the vocabulary covers takes few tokens for its
 characters, hardly any single-byte tokens, and many different tokens. Garbled,
 encoded or endlessly repeated text doesn't. What is normal depends on the
-script, so each script has its own bands. Simple rules on length and repetition come first.
+script, so each script has its own bands, and on the language: a text's tokens per word and
+per character are held against the median of its language in the corpus.
+Simple rules on length and repetition come first.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from failcast.llm.tables import text_bytes
+from failcast.llm.tables import join_spread, stored, text_bytes
 from failcast.llm.words import sentence_pieces, word_pieces
 from failcast.session import ship_package
 
@@ -35,7 +37,9 @@ BANDS = {
     "indic": (0.3, 4.0, 0.90, 2.5),
     "east_asian": (0.3, 3.0, 0.80, 3.0),
 }
-#: Most symbols per word; text has hardly any, markup and table remains have many.
+#: How many times its language's median number of tokens a text may take for its words and for its characters.
+MOST_TOKENS = 1.5
+#: Symbols per word from which a text is reported to have many; text has hardly any, markup and table remains have.
 MOST_SYMBOLS = 0.5
 _SYMBOLS = b"#*$%&|<>"
 #: Bytes of a UTF-8 character after its first.
@@ -82,7 +86,7 @@ def fertility(n_chars: int, ids: np.ndarray, byte_ids: np.ndarray) -> tuple[floa
 
 
 def measure_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
-    """``doc_id``, the :data:`COUNTS`, ``script`` and the :data:`MEASURES` of every document's whole text."""
+    """``doc_id``, ``language``, the :data:`COUNTS`, ``script``, the :data:`MEASURES` and ``tokens_per_word`` of every whole text."""
     ship_package(docs.sparkSession)
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     fields = [f"{c} long" for c in COUNTS] + ["script string"] + [f"{c} double" for c in MEASURES]
@@ -97,22 +101,34 @@ def measure_documents(docs: DataFrame, model_path: str | None = None) -> DataFra
             rows.append((*counts, script_of(text), *fertility(counts[1], np.frombuffer(ids, "<u4"), byte_ids)))
         return pd.DataFrame(rows, columns=[*COUNTS, "script", *MEASURES])
 
-    return docs.select("doc_id", measure(text_bytes(docs)).alias("found")).select("doc_id", "found.*")
+    language = (F.lower(F.coalesce(docs["lang"].cast("string"), F.lit(""))) if "lang" in docs.columns else F.lit("")).alias("language")
+    measured = docs.select("doc_id", language, measure(text_bytes(docs)).alias("found")).select("doc_id", "language", "found.*")
+    n_tokens = F.try_divide("word_chars", "chars_per_token")
+    return measured.withColumn("tokens_per_word", F.coalesce(F.try_divide(n_tokens, "n_words"), F.lit(0.0)))
 
 
 def judge_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Measures and verdict of every document.
 
     ``base_failed`` is true for texts with fewer than 50 words or with over
-    half of them in repeated runs; ``kept`` is true for the others if their
-    measures lie in their script's bands and they have few symbols for their words. Empty and NULL texts fail. Repeated
-    rows each get a row; other columns are ignored. ``model_path`` must exist on every
+    half of them in repeated runs. ``kept`` is true for the others if the tokenizer's
+    measures lie in their script's bands and they take at most :data:`MOST_TOKENS` times as
+    many tokens as is usual in their language (``lang``, if there is such a column), which all documents
+    that pass the simple rules define. ``many_symbols`` is for information. Empty and NULL texts
+    fail. Repeated rows each get a row; other columns are ignored. ``model_path`` must exist on every
     executor and defaults to the SentencePiece model in the folder that TOKENIZER_DIR names.
     """
-    within, few_symbols = F.lit(False), F.col("n_symbols") <= MOST_SYMBOLS * F.col("n_words")
+    measured = stored(measure_documents(docs, model_path), "tokenizer-measures")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    within = F.lit(False)
     for script, (least, most, byte_share, entropy) in BANDS.items():
         fits = F.col("chars_per_token").between(least, most) & (F.col("byte_share") <= byte_share) & (F.col("token_entropy") >= entropy)
         within = within | ((F.col("script") == script) & fits)
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = measure_documents(docs, model_path).withColumn("base_failed", failed).withColumn("kept", ~failed & few_symbols & within)
-    return measured.select("doc_id", *COUNTS, "base_failed", "kept", "script", *MEASURES)
+    group = ["language", "script"]
+    usual = measured.where(~failed).groupBy(*group).agg(
+        F.percentile_approx("tokens_per_word", 0.5).alias("usual_per_word"), F.percentile_approx("chars_per_token", 0.5).alias("usual_chars")
+    )
+    normal = (F.col("tokens_per_word") <= MOST_TOKENS * F.col("usual_per_word")) & (MOST_TOKENS * F.col("chars_per_token") >= F.col("usual_chars"))
+    judged = join_spread(measured, usual, group).withColumn("base_failed", failed).withColumn("kept", ~failed & within & F.coalesce(normal, F.lit(True)))
+    many = (F.col("n_symbols") > MOST_SYMBOLS * F.col("n_words")).alias("many_symbols")
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "script", *MEASURES, "tokens_per_word", many)

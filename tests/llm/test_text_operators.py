@@ -27,6 +27,10 @@ ODD = [
 ]
 
 
+#: Made-up words.
+WORDS = [a + b + c for a in ("ba", "ko", "ri", "su", "te") for b in ("lan", "mor", "vik", "zed") for c in ("", "a", "ish", "um", "on")]
+
+
 def rows(n: int = 60, seed: int = 3) -> list[tuple]:
     """Random texts of few words, copies of them, and the odd ones; one row twice and one without an id."""
     rng = random.Random(seed)
@@ -219,6 +223,50 @@ def test_many_copies_of_one_edited_passage_are_found(spark):
     assert {r["doc_id"] for r in found.collect()} == set(range(40))
 
 
+def test_a_common_phrase_costs_little():
+    """Passages of random words around one phrase that all of them have: few are compared with a document that has it, too."""
+    rng = random.Random(3)
+    some = lambda n: " ".join(rng.choices(WORDS, k=n))
+    phrase = "which of the following is right"
+    passages = [(i, f"{some(15)} {phrase} {some(15)}".encode()) for i in range(3000)]
+    index = decontamination.PassageIndex(passages, 3)
+    assert max(map(len, index.places.values())) < 800  # every passage keeps its rarest n-grams; most others are dropped
+    text = f"{some(100)} {phrase} {some(100)}".encode()
+    assert list(index.matches(text, 0.5)) == []
+    assert [i for i, *_ in index.matches(text + b" " + passages[7][1], 0.5)] == [7]
+
+
+def test_leaks_against_alignment_of_all_pairs(spark):
+    rng = random.Random(8)
+    passages = [(i, " ".join(rng.choices(WORDS, k=rng.randint(12, 40)))) for i in range(25)]
+    texts = []
+    for i in range(120):
+        around, words = rng.choices(WORDS, k=60), passages[i % 25][1].split()
+        edited = [rng.choice(WORDS) if rng.random() < (i % 5) * 0.08 else w for w in words]
+        texts.append((i, " ".join(around[:30] + (edited if i % 3 else []) + around[30:])))
+    docs, items = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(passages, "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_passages(docs, items).collect()}
+    number = {w: i for i, w in enumerate(WORDS, 1)}
+    as_numbers = lambda t: np.array([number[w] for w in t.split()])
+    want = {
+        (d, p) for d, text in texts for p, passage in passages
+        if decontamination.align(as_numbers(passage), as_numbers(text))[0] >= 0.5 * 2 * len(passage.split())
+    }
+    assert got == want and len(want) > 60
+
+
+def test_garbled_texts_take_more_tokens_than_their_language(spark):
+    rng = random.Random(2)
+    languages = {"en": "the cat sat on a mat and looked at some birds in old trees near our house".split(), "ru": "кошка сидела на окне и смотрела как птицы летят над старым домом у реки".split()}
+    rows = []
+    for lang, words in languages.items():
+        for i in range(40):
+            text = rng.choices(words, k=80)
+            rows.append((len(rows), " ".join(w + rng.choice(["$#%", "&*|", "<>#"]) if i % 10 == 0 else w for w in text), lang, i % 10 > 0))
+    judged = by_id(fertility.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, clean boolean")))
+    assert {i: judged[i]["kept"] for i, *_ in rows} == {i: clean for i, _, _, clean in rows}
+
+
 def test_packing_round_trip(docs, nothing):
     from tokenizers import Tokenizer
 

@@ -108,17 +108,17 @@ class Trees:
 
 
 def find_binning(train: DataFrame, inputs: Sequence[str], categorical: Sequence[str], bins: int = BINS) -> tuple[Binning, int]:
-    """Quantile cuts, sorted distinct levels and the number of rows, from one pass over ``train``."""
-    shares = [i / (bins - 1) for i in range(1, bins - 1)]
+    """Quantile cuts, sorted distinct levels and the number of rows of ``train``."""
+    shares = F.expr(f"array({', '.join(f'{i / (bins - 1)}D' for i in range(1, bins - 1))})")
     numeric = [c for c in inputs if c not in categorical]
     value = lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double"))
     found = train.agg(
-        F.count("*").alias("n"),
-        *(F.percentile_approx(value(c), shares, 10_000).alias(f"c_{c}") for c in numeric),
-        *(F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(f"l_{c}") for c in inputs if c in categorical),
+        F.count("*").alias("n"), *(F.array_sort(F.collect_set(F.col(c).cast("string"))).alias(c) for c in inputs if c in categorical)
     ).first()
-    cuts = {c: sorted(set(found[f"c_{c}"] or [])) for c in numeric}
-    return Binning(tuple(inputs), cuts, {c: found[f"l_{c}"] for c in inputs if c in categorical}), found["n"]
+    stacked = train.select(F.explode(F.array(*(F.struct(F.lit(c).alias("input"), value(c).alias("value")) for c in numeric))).alias("x")) if numeric else None
+    quantiles = stacked.groupBy("x.input").agg(F.percentile_approx("x.value", shares, 10_000).alias("cuts")).collect() if numeric else []  # one row per input
+    cuts = {c: [] for c in numeric} | {r["input"]: sorted(set(r["cuts"] or [])) for r in quantiles}
+    return Binning(tuple(inputs), cuts, {c: found[c] for c in inputs if c in categorical}), found["n"]
 
 
 def _best_splits(g: np.ndarray, h: np.ndarray, sizes: np.ndarray, categorical: np.ndarray) -> list[tuple[int, np.ndarray] | None]:

@@ -15,6 +15,7 @@ from itertools import count
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ SEED = 42
 #: Bits of the filter that marks frequent phrases; it has this size for any corpus. A bucket is what Spark's bitmaps hold.
 FILTER_BITS, _BUCKET = 1 << 27, 1 << 15
 #: Places that a task counts together, and words that it remembers.
-_TOGETHER, _LIMIT = 1_000_000, 150_000
+_TOGETHER, _LIMIT = 400_000, 150_000
 _BORDER = b"\xff"  # UTF-8 never has this byte
 _MARKED = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 
@@ -97,7 +98,7 @@ def merged(places: np.ndarray) -> np.ndarray:
     return longer
 
 
-def _counted(places: np.ndarray) -> pd.DataFrame:
+def _counted(places: np.ndarray) -> pa.RecordBatch:
     """How often each phrase occurs, holes left out."""
     places = places[places[:, 0] != 0]
     code = np.zeros(len(places), np.int64)
@@ -106,7 +107,17 @@ def _counted(places: np.ndarray) -> pd.DataFrame:
         values, of = np.unique(column, return_inverse=True)
         code = np.unique(code * len(values) + of, return_inverse=True)[1]
     _, first, n = np.unique(code, return_index=True, return_counts=True)
-    return pd.DataFrame(places[first], columns=_columns(places.shape[1])).assign(n=n)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (*places[first].T, n)], [*_columns(places.shape[1]), "n"])
+
+
+def _content(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all texts of a batch in a row, without a copy, and where each text begins and ends."""
+    if not len(column):
+        return np.zeros((0, width), np.int64), np.zeros(1, np.int64)
+    kind = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    borders = np.frombuffer(column.buffers()[1], kind)[column.offset : column.offset + len(column) + 1].astype(np.int64) // 8
+    places = np.frombuffer(column.buffers()[2], np.int64, borders[-1] - borders[0], 8 * borders[0])
+    return places.reshape(-1, width), (borders - borders[0]) // width
 
 
 def count_phrases(relation: DataFrame, length: int, bits=None) -> DataFrame:
@@ -114,38 +125,35 @@ def count_phrases(relation: DataFrame, length: int, bits=None) -> DataFrame:
 
     Without ``bits`` (a broadcast filter) the relation's own phrases are counted.
     """
-    width = length if bits is None else length - 1
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, size = [], 0
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in batch["places"]:
-                waiting.append(part)
-                size += len(part) // (8 * width)
-                if size >= _TOGETHER:
-                    yield result(waiting)
-                    waiting, size = [], 0
-        if waiting:
-            yield result(waiting)
-
-    def result(parts: list[bytes]) -> pd.DataFrame:
-        places = np.frombuffer(b"".join(parts), np.int64).reshape(-1, width)
-        return _counted(places if bits is None else merged(_kept(places, bits.value)))
+            places, _ = _content(batch.column(0), length if bits is None else length - 1)
+            for at in range(0, len(places), _TOGETHER):
+                if bits is None:
+                    yield _counted(places[at : at + _TOGETHER])
+                else:
+                    # One place more, as the last one starts no phrase.
+                    yield _counted(merged(_kept(places[at : at + _TOGETHER + 1], bits.value)))
 
     columns = _columns(length)
-    found = relation.select("places").mapInPandas(counted, ", ".join(f"{c} long" for c in [*columns, "n"]))
+    found = relation.select("places").mapInArrow(counted, ", ".join(f"{c} long" for c in [*columns, "n"]))
     return found.groupBy(*columns).agg(F.sum("n").alias("n"))
 
 
 def extended(relation: DataFrame, length: int, shorter, longer) -> DataFrame:
     """The relation of phrases of ``length`` words, stored: merged from those in ``shorter``, without those not in ``longer``."""
 
-    def extend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = (np.frombuffer(p, np.int64).reshape(-1, length - 1) for p in batch["places"])
-            yield pd.DataFrame({"places": [_kept(merged(_kept(p, shorter.value)), longer.value).tobytes() for p in places]})
-
-    return stored(relation.select("places").mapInPandas(extend, "places binary"), "phrase-occurrences")
+            places, borders = _content(batch.column(0), length - 1)
+            parts = (places[at : at + _TOGETHER + 1] for at in range(0, len(places), _TOGETHER))
+            longer_places = [_kept(merged(_kept(p, shorter.value)), longer.value)[:_TOGETHER] for p in parts]
+            data = np.concatenate([np.zeros((0, length), np.int64), *longer_places])
+            texts = [data[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["places"])
+
+    return stored(relation.select("places").mapInArrow(extend, "places binary"), "phrase-occurrences")
 
 
 def _words(relation: DataFrame, attempt: int) -> DataFrame:

@@ -39,11 +39,16 @@ def occurrences(docs: DataFrame, attempt: int) -> DataFrame:
     ``new_words`` are those that no earlier text of the same task had.
     """
 
+    columns = ["language", "n_words", "places", "new_words"]
+
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[bytes, dict[bytes, int]] = {}  # of each language
         for batch in batches:
-            rows = []
+            rows, size = [], 0
             for language, text in zip(batch["language"], batch["text"]):
+                if size >= _TOGETHER:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, size = [], 0
                 words = text.lower().translate(_MARKED).replace(_BORDER, b" \xff ").replace(b"\t", b" ").split(b" ")
                 numbers = known.setdefault(language, {b"": 0, _BORDER: 0})
                 new = set(words).difference(numbers)
@@ -56,7 +61,8 @@ def occurrences(docs: DataFrame, attempt: int) -> DataFrame:
                 # Empty strings lie between spaces: they are no places.
                 found = np.fromiter((numbers[w] for w in words if w), np.uint64)
                 rows.append((language, int(np.count_nonzero(found)), np.append(found, np.uint64(0)).tobytes(), b" ".join(new)))
-            yield pd.DataFrame(rows, columns=["language", "n_words", "places", "new_words"])
+                size += len(found)
+            yield pd.DataFrame(rows, columns=columns)
 
     return stored(docs.mapInPandas(listed, "language binary, n_words long, places binary, new_words binary"), "word-occurrences")
 
@@ -147,11 +153,15 @@ def extended(relation: DataFrame, length: int, shorter, longer) -> DataFrame:
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, borders = _content(batch.column(0), length - 1)
-            parts = (places[at : at + _TOGETHER + 1] for at in range(0, len(places), _TOGETHER))
-            longer_places = [_kept(merged(_kept(p, shorter.value)), longer.value)[:_TOGETHER] for p in parts]
-            data = np.concatenate([np.zeros((0, length), np.int64), *longer_places])
-            texts = [data[a:b].tobytes() for a, b in zip(borders[:-1], borders[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["places"])
+            first = 0
+            while first < len(borders) - 1:
+                # As many whole texts as are handled together, or one longer one.
+                end = max(int(np.searchsorted(borders, borders[first] + _TOGETHER, side="right")) - 1, first + 1)
+                longer_places = _kept(merged(_kept(places[borders[first] : borders[end]], shorter.value)), longer.value)
+                at = borders[first : end + 1] - borders[first]
+                texts = [longer_places[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]
+                yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary())], ["places"])
+                first = end
 
     return stored(relation.select("places").mapInArrow(extend, "places binary"), "phrase-occurrences")
 

@@ -10,6 +10,7 @@ needs no shuffle, and only counts leave the tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 
@@ -17,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from failcast.llm.tables import join_spread, stored, text_bytes
@@ -32,6 +33,18 @@ _BORDER = b"\xff"  # UTF-8 never has this byte
 _MARKED = bytes(255 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 
 
+@contextmanager
+def few_texts_together(spark: SparkSession, texts: int = 1000) -> Iterator[None]:
+    """Until the end, hand texts to Python in smaller batches: their occurrences are larger than the texts."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, texts)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def occurrences(docs: DataFrame, attempt: int) -> DataFrame:
     """The relation of single words, stored: ``language``, ``n_words``, ``places`` and ``new_words`` of each text.
 
@@ -211,7 +224,8 @@ def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: i
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).cast("binary").alias("language"), text_bytes(docs).alias("text"))
-    tables, totals = frequent_phrases(texts, longest, least)
+    with few_texts_together(docs.sparkSession):
+        tables, totals = frequent_phrases(texts, longest, least)
     named, scored = {1: tables[1]}, []
     for length in range(2, longest + 1):
         columns = _columns(length)

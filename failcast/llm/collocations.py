@@ -233,7 +233,7 @@ def find_collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: i
         for cut in range(1, length):
             for part, own, name in ((columns[:cut], named[cut], "l"), (columns[cut:], named[length - cut], "r")):
                 sides = [F.col(old).alias(new) for old, new in zip(_columns(len(part)), part)]
-                rows = join_spread(rows, own.select(*sides, F.struct("n", "phrase", "language").alias(f"{name}{cut}")), part)
+                rows = join_spread(rows, own.select(*sides, F.struct("n", "phrase", "language").alias(f"{name}{cut}")), part, copies=4)
         cuts = [
             F.struct(
                 F.expr(f"(1000000 * cast(n as decimal(19,0)) * cast(n as decimal(19,0))) div (cast(l{k}.n as decimal(19,0)) * cast(r{k}.n as decimal(19,0)))").alias("score"),

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from failcast.operators import decisions, lifetimes, neighbours, quantiles, reasons, versions
-from failcast.plans import model_jobs, tables
+from failcast.operators import change_points, decisions, lifetimes, neighbours, quantiles, reasons, shrinkage, similar_jobs, versions
+from failcast.plans import jobs, model_jobs, tables
 from failcast.plans.forecast import ForecastRun
 
 
@@ -59,3 +59,26 @@ def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ForecastRun(spark, data_dir)
     fitted = {c: m.model for c, m in run.models().items() if m.model is not None}
     return reduce(DataFrame.unionByName, (reasons.prediction_reasons(run.unlabelled_profiles(), c, m) for c, m in fitted.items()))
+
+
+def signal_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of steady level of every labelled job's signals."""
+    return change_points.signal_change_points(tables.labelled_readings(spark, data_dir))
+
+
+def shrunken_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failure rates of accounts, queues and nodes, those with few jobs drawn towards their peers'."""
+    nodes = jobs.host_failure_report(spark, data_dir).select(
+        "cluster", F.lit("host").alias("column"), F.col("host").alias("level"), "n_jobs", F.col("n_failed").alias("n_pos")
+    )
+    counts = jobs.category_failure_rates(spark, data_dir).drop("failure_rate").unionByName(nodes)
+    return shrinkage.shrunken_failure_rates(tables.materialize(spark, counts, "failure-counts"))
+
+
+def similar_past_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten finished jobs that began most like each new job, and how they ended."""
+    ends = tables.labelled_readings(spark, data_dir).groupBy("cluster", "jid").agg(F.min("end_time").alias("end_time"))
+    past = jobs.build_labelled_profiles(spark, data_dir).join(ends, ["cluster", "jid"])
+    past = tables.materialize(spark, past, "past-profiles")
+    new = tables.materialize(spark, jobs.build_unlabelled_profiles(spark, data_dir), "new-profiles")
+    return similar_jobs.similar_past_jobs(spark, past, new)

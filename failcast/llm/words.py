@@ -7,36 +7,52 @@ its words in a row. Words repeat, so most texts need table lookups only.
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import chain, islice
 from unicodedata import is_normalized
 
-import numpy as np
+#: Words, or stems of words, that a worker remembers as used lately, and texts whose new words are encoded together.
+_LIMIT, _TOGETHER = 250_000, 100
+#: Punctuation and symbols that may follow a word's letters.
+_BEHIND = ".,;:!?#*$%&|<>()[]\"'"
 
-#: Words remembered by a worker, and texts whose new words are encoded together.
-_LIMIT, _TOGETHER = 500_000, 100
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class Memory:
+    """Values made once for each key that is in use; keys unused while ``limit`` others came are forgotten."""
+
+    def __init__(self, make: Callable[[list], Iterable[bytes]], limit: int = _LIMIT) -> None:
+        self._make, self._limit, self._recent, self._older = make, limit, {}, {}
+
+    def holding(self, keys: set) -> dict:
+        """A dictionary with the values of ``keys``, valid until the next call."""
+        new = keys.difference(self._recent)
+        if len(self._recent) + len(new) > self._limit:
+            self._recent, self._older, new = {}, self._recent, keys
+        unknown = list(new.difference(self._older))
+        self._recent.update((k, self._older[k]) for k in new.difference(unknown))
+        self._recent.update(zip(unknown, self._make(unknown)))
+        return self._recent
 
 
 class WordEncoder:
     """Token ids of words as little-endian unsigned 32-bit numbers, from a function that encodes many words."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]]) -> None:
-        self._encode, self._known = encode, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
+        self._words = Memory(lambda new: encode([w.decode("utf-8", "replace") for w in new]))
 
     def texts(self, texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], bytes]]:
         """Words and ids of each text; bytes that aren't UTF-8 count as replacement characters."""
         texts = iter(texts)
         while part := [t.split() for t in islice(texts, _TOGETHER)]:
-            new = set(chain.from_iterable(part)).difference(self._known)
-            if len(self._known) + len(new) > _LIMIT:
-                self._known.clear()
-                new = set(chain.from_iterable(part))
-            new = list(new)
-            for word, ids in zip(new, self._encode([w.decode("utf-8", "replace") for w in new])):
-                self._known[word] = np.array(ids, "<u4").tobytes()
+            known = self._words.holding(set(chain.from_iterable(part)))
             for words in part:
-                yield words, b"".join(map(self._known.__getitem__, words))
+                yield words, b"".join(map(known.__getitem__, words))
 
 
 @cache
@@ -53,20 +69,21 @@ def word_bpe(path: str) -> WordEncoder:
     letters.normalizer = None
     letters.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
-    def encoded(tokenizer: Tokenizer, texts: Iterable[str]) -> dict[str, list[int]]:
-        texts = list(texts)
-        return {t: e.ids for t, e in zip(texts, tokenizer.encode_batch_fast(texts, add_special_tokens=False))}
+    def memory(tokenizer: Tokenizer) -> Memory:
+        return Memory(lambda texts: (_packed(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+    # The same letters come with many kinds of punctuation and capitals.
+    stems, others = memory(letters), memory(whole)
 
-    def encode(words: list[str]) -> Iterator[list[int]]:
+    def encode(words: list[str]) -> Iterator[bytes]:
         split = []
         for word in words:
-            stem = word.rstrip(".,;:!?")
+            stem = word.rstrip(_BEHIND)
             lower = stem.lower()
             plain = stem.isalpha() and (stem.isascii() or stem == lower and is_normalized("NFC", stem))
             split.append((lower, word[len(stem) :]) if plain else ("", word))
-        stems = encoded(letters, {s for s, _ in split})
-        rest = encoded(whole, {r for _, r in split})
-        return (stems[s] + rest[r] for s, r in split)
+        first, second = stems.holding({s for s, _ in split}), others.holding({r for _, r in split})
+        return (first[s] + second[r] for s, r in split)
 
     return WordEncoder(encode)
 
@@ -82,4 +99,4 @@ def sentence_pieces(path: str):
 @cache
 def word_pieces(path: str) -> WordEncoder:
     """Encoder for a ``sentencepiece`` file; every word is encoded as one that follows a space."""
-    return WordEncoder(lambda words: sentence_pieces(path).encode(words, num_threads=1))
+    return WordEncoder(lambda words: map(_packed, sentence_pieces(path).encode(words, num_threads=1)))

@@ -15,7 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from failcast.llm import decontamination, fertility, packing, pii, ppm, quality_classifier, secret_scan, simhash, token_counts, url_filter
+from failcast.llm import decontamination, fertility, packing, pii, ppm, quality_classifier, secret_scan, simhash, token_counts, url_filter, words
 from failcast.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -409,3 +409,12 @@ def test_url_rules_and_aliases(spark):
         6: (None, "allow"), 7: (None, "allow"), 8: ("example.org/en/1", "block"),
     }
     assert url_filter.judge_pages(df.where("false")).count() == 0
+
+
+def test_forgotten_words_are_made_again():
+    made = []
+    memory = words.Memory(lambda keys: (made.append(k) or k.encode() for k in keys), limit=3)
+    for keys in ({"a", "b"}, {"a", "c"}, {"a", "d"}, {"e", "f"}, {"b"}, set("abcdefgh")):
+        known = memory.holding(keys)
+        assert all(known[k] == k.encode() for k in keys)
+    assert made.count("a") <= 2 and made.count("b") == 2

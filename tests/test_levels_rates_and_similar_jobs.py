@@ -90,7 +90,7 @@ def test_shrunken_rates_maximise_the_likelihood(spark):
     assert np.allclose(got["large"].shrunken_rate[:2], [0.2, 0.3], rtol=1e-3) and 0 < got["large"].shrunken_rate[2] < 0.3
 
 
-@pytest.mark.parametrize("cell_rows", [similar_jobs.CELL_ROWS, 40])
+@pytest.mark.parametrize("cell_rows", [similar_jobs.CELL_ROWS, 8])
 def test_similar_jobs_against_all_pairs(spark, sf001, monkeypatch, cell_rows):
     monkeypatch.setattr(similar_jobs, "CELL_ROWS", cell_rows)
     monkeypatch.setattr(similar_jobs, "TOGETHER", 60)

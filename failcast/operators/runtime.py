@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from failcast import config
-from failcast.functions.columns import elapsed_micros, epoch_micros, micros_between, window_micros_per_minute
+from failcast.functions.columns import elapsed_micros, epoch_micros, in_early_window, micros_between, window_micros_per_minute
 from failcast.operators import profiles
 from failcast.operators.peer_median import prefix_lower_medians
 
@@ -84,12 +84,13 @@ def adaptive_window_profiles(
     """
     win = typical.select("cluster", "jid", F.col("typical_runtime_min").alias("_typ"))
     per_minute = window_micros_per_minute(pct)
-    tagged = salted_job_join(readings, win).withColumn(
+    # No window is longer than the flat one, so later readings needn't reach the join.
+    early = profiles.kept_labelled_readings(readings.where(F.col("timelimit").isNull() | in_early_window(pct)))
+    tagged = salted_job_join(early, win).withColumn(
         "_win_min", F.least(F.col("timelimit").cast("double"), F.coalesce(F.col("_typ"), F.col("timelimit").cast("double")))
     )
     inside = elapsed_micros() <= F.col("_win_min") * F.lit(float(per_minute))
-    kept = profiles.kept_labelled_readings(tagged.where(inside))
-    prof = profiles.aggregate_profiles(kept, True)
+    prof = profiles.aggregate_profiles(tagged.where(inside), True)
     limit = F.col("timelimit_min").cast("double")
     return (
         prof.join(win, ["cluster", "jid"], "left")

@@ -228,16 +228,21 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- splits
 
 
-def split_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every labelled profile with its split part, stored once for the later steps."""
+def split_parts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Every labelled profile with its split part, stored once for the later steps.
+
+    Where ``columns`` are given, only these, the cluster, start and label are computed and kept.
+    """
     ranges = tables.split_ranges(spark, data_dir)
     splits.check_ranges(ranges.collect())  # one row per cluster
-    prof = tables.materialize(spark, build_labelled_profiles(spark, data_dir), "labelled-profiles")
-    return splits.assign_parts(prof, ranges)
+    prof = build_labelled_profiles(spark, data_dir)
+    if columns:
+        prof = prof.select(*dict.fromkeys(["cluster", "start_time", "label", *columns]))
+    return splits.assign_parts(tables.materialize(spark, prof, "labelled-profiles"), ranges)
 
 
-def final_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    parts = split_parts(spark, data_dir)
+def final_split(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    parts = split_parts(spark, data_dir, *columns)
     return parts.where(F.col("part").isin("train", "val")).withColumnRenamed("part", "split")
 
 
@@ -259,7 +264,7 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.split_summary(split_parts(spark, data_dir))
+    return splits.split_summary(split_parts(spark, data_dir, "label"))
 
 
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,28 +272,28 @@ def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validation_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.validation_health(final_split(spark, data_dir), tables.split_ranges(spark, data_dir))
+    return splits.validation_health(final_split(spark, data_dir, "label"), tables.split_ranges(spark, data_dir))
 
 
 def base_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.base_rate(final_split(spark, data_dir), tables.split_ranges(spark, data_dir))
+    return splits.base_rate(final_split(spark, data_dir, "label"), tables.split_ranges(spark, data_dir))
 
 
-def train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return final_split(spark, data_dir).where(F.col("split") == "train")
+def train_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return final_split(spark, data_dir, *columns).where(F.col("split") == "train")
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return categories.category_levels(train_rows(spark, data_dir))
+    return categories.category_levels(train_rows(spark, data_dir, "account", "queue"))
 
 
 def category_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return categories.category_failure_rates(train_rows(spark, data_dir))
+    return categories.category_failure_rates(train_rows(spark, data_dir, "account", "queue"))
 
 
 def _train_and_levels(spark: SparkSession, data_dir: str):
     """Stored training rows, stored levels, and whether the levels are small enough to broadcast."""
-    train = tables.materialize(spark, train_rows(spark, data_dir), "train-rows")
+    train = tables.materialize(spark, train_rows(spark, data_dir, "account", "queue"), "train-rows")
     levels, small = tables.bounded(spark, categories.category_levels(train), "levels")
     return train, levels, small
 
@@ -318,7 +323,7 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standin_val_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    split = final_split(spark, data_dir)
+    split = final_split(spark, data_dir, "n_rows_in_window", "ncores")
     return split.where(F.col("split") == "val").select("cluster", "label", standin_score().alias("score"))
 
 
@@ -353,7 +358,7 @@ def fallback_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tiered_fallback_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    train = tables.materialize(spark, train_rows(spark, data_dir), "train-rows")
+    train = tables.materialize(spark, train_rows(spark, data_dir, "account", "queue"), "train-rows")
     rates = splits.base_rate(train.withColumn("split", F.lit("train")), tables.split_ranges(spark, data_dir))
     level_rates, small = tables.bounded(spark, categories.category_failure_rates(train), "level-rates")
     return predictions.tiered_fallback_predictions(

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from failcast.llm.tables import stored, text_bytes
 from failcast.session import ship_package
@@ -26,6 +25,8 @@ ORDER = 5
 #: Ends a text and fills the context before its start; UTF-8 never has this byte.
 END = b"\xff"
 _PART = 1 << 20
+#: Sequences that a task collects before it sums up their counts.
+_TOGETHER = 4 << 20
 
 
 def normal_words(text: bytes) -> list[bytes]:
@@ -131,27 +132,66 @@ class ByteModel:
         return result
 
 
-@lru_cache(maxsize=1)
-def _model(counts: Broadcast, order: int) -> ByteModel:
-    """The model for broadcast counts; a worker keeps the last one for its next tasks."""
-    sequences, n = counts.value
-    return ByteModel(sequences.astype(np.uint64), n.astype(float), order)
-
-
 def held_out(doc_id: str) -> Column:
     """True for the fifth of the ids that nothing is learnt from; false for NULL."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 1, F.lit(False))
 
 
-def count_sequences(texts: DataFrame, order: int) -> DataFrame:
-    """How often each sequence of ``order`` + 1 bytes occurs in the column ``text``: ``sequence``, ``n``."""
+def in_chunks(texts: DataFrame, size: int) -> DataFrame:
+    """``texts`` with a ``chunk``: neighbouring rows of about ``size`` bytes share the ``row_id`` of their first."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk, room = 0, 0
+        for batch in batches:
+            chunks = []
+            for row, text in zip(batch["row_id"], batch["text"]):
+                if room <= 0:
+                    chunk, room = row, size
+                room -= len(text) + 1
+                chunks.append(chunk)
+            yield batch.assign(chunk=np.array(chunks, np.int64))
+
+    return texts.mapInPandas(cut, StructType([*texts.schema.fields, StructField("chunk", LongType())]))
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the sum of each one's counts."""
+    every, n = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(every, kind="stable")
+    every = every[order]
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1]))
+    return every[first], np.add.reduceat(n[order], first)
+
+
+def chunk_sequences(texts: DataFrame, order: int) -> DataFrame:
+    """The sequences of ``order`` + 1 bytes of each ``chunk``: ``chunk``, ``sequence`` and ``n``, how often texts not ``held_out`` have it.
+
+    A chunk that two tasks read has some sequences twice, each with a share of ``n``.
+    """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part, _ in parts((text for batch in batches for text in batch["text"]), order):
-            keys, n = np.unique(part, return_counts=True)
-            yield pd.DataFrame({"sequence": keys.astype(np.int64), "n": n})
+        chunk, keys, counts = None, [], []
 
-    return texts.mapInPandas(count, "sequence long, n long").groupBy("sequence").agg(F.sum("n").alias("n"))
+        def found() -> pd.DataFrame:
+            sequences, n = _summed(keys, counts)
+            return pd.DataFrame({"chunk": np.full(len(n), chunk), "sequence": sequences.astype(np.int64), "n": n})
+
+        for batch in batches:
+            for (of, held), rows in batch.groupby(["chunk", "held_out"], sort=True):
+                if of != chunk and keys:
+                    yield found()
+                    keys, counts = [], []
+                chunk = of
+                for part, _ in parts(rows["text"], order):
+                    sequences, n = np.unique(part, return_counts=True)
+                    keys.append(sequences)
+                    counts.append(np.zeros_like(n) if held else n)
+                    if sum(map(len, keys[1:])) > _TOGETHER:
+                        keys, counts = ([merged] for merged in _summed(keys, counts))
+        if keys:
+            yield found()
+
+    return texts.select("chunk", "held_out", "text").mapInPandas(count, "chunk long, sequence long, n long")
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -167,42 +207,50 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInPandas(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
-def sequence_scores(texts: DataFrame, order: int, block: int) -> DataFrame:
-    """``row_id`` and partial ``score`` of all ``texts``, learnt from those not ``held_out``.
+def sequence_probabilities(counts: DataFrame, order: int, block: int) -> DataFrame:
+    """The log10 probability of the last byte of each ``sequence`` after the others, learnt from the counts ``n``; 0 counts as new.
 
-    The counts go to the tasks in blocks of about ``block`` sequences. A block
+    Tasks get the counts in blocks of about ``block`` sequences. A block
     holds all sequences whose last two context bytes are the same, and with them
     every context of two bytes or more that the predictions after those bytes need. The few shorter
     ones are in every block. So each byte is predicted by one block, exactly as by the whole model.
     """
-    counts = stored(count_sequences(texts.where("not held_out").select("text"), order), "byte-sequences")
     blocks = 1 + counts.count() // block
-    pair = lambda sequence: F.shiftright(sequence, 8).bitwiseAND(0xFFFF)
-    short = counts.groupBy(F.col("sequence").bitwiseAND(0xFFFFFF).alias("sequence")).agg(F.sum("n").alias("n")) if blocks > 1 else None
-
-    def one(number: int) -> DataFrame:
-        own = counts.where(pair(F.col("sequence")) % blocks == number)
-        if short is not None:
-            # Other blocks' sequences stand in for themselves by their last three bytes, for the shorter contexts' counts.
-            own = own.union(short.where(pair(F.col("sequence")) % blocks != number))
-        table = own.toArrow()
-        learnt = texts.sparkSession.sparkContext.broadcast((table["sequence"].to_numpy(), table["n"].to_numpy()))
-
-        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            model = _model(learnt, order)
-            for batch in batches:
-                total = np.zeros(len(batch))
-                for part, owners in parts(batch["text"], order):
-                    if blocks > 1:
-                        own = (part >> np.uint64(8) & np.uint64(0xFFFF)) % np.uint64(blocks) == number
-                        part, owners = part[own], owners[own]
-                    distinct, places = np.unique(part, return_inverse=True)
-                    total += np.bincount(owners, model.log10_probabilities(distinct)[places], len(batch))
-                yield pd.DataFrame({"row_id": batch["row_id"], "score": total})
-
-        return texts.select("row_id", "text").mapInPandas(score, "row_id long, score double")
-
-    return reduce(DataFrame.union, map(one, range(blocks)))
+    home = F.shiftright("sequence", 8).bitwiseAND(0xFFFF) % F.lit(blocks).cast("long")
+    own = counts.select(home.alias("block"), "sequence", "n", F.lit(True).alias("own"))
+    # Other blocks' sequences stand in for themselves by their last three bytes, for the shorter contexts' counts.
+    short = counts.where("n > 0").groupBy(F.col("sequence").bitwiseAND(0xFFFFFF).alias("sequence")).agg(F.sum("n").alias("n"))
+    others = short.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"), "sequence", "n", F.lit(False).alias("own"))
+
+    def predict(rows: pd.DataFrame) -> pd.DataFrame:
+        sequences, n, mine = rows["sequence"].to_numpy().astype(np.uint64), rows["n"].to_numpy(), rows["own"].to_numpy()
+        model = ByteModel(sequences[n > 0], n[n > 0].astype(float), order)
+        wanted = np.sort(sequences[mine])
+        return pd.DataFrame({"sequence": wanted.astype(np.int64), "log10": model.log10_probabilities(wanted)})
+
+    return own.union(others.where(home != F.col("block"))).groupBy("block").applyInPandas(predict, "sequence long, log10 float")
+
+
+def sequence_scores(texts: DataFrame, order: int, block: int) -> DataFrame:
+    """``row_id`` and ``score`` of all ``texts``, learnt from those not ``held_out``.
+
+    The texts are read twice, however large the model: to find each chunk's
+    distinct sequences, and to add up their probabilities once these have been joined to the chunk.
+    """
+    found = stored(chunk_sequences(texts, order), "chunk-sequences")
+    counts = stored(found.groupBy("sequence").agg(F.sum("n").alias("n")), "byte-sequences")
+    known = found.select("chunk", "sequence").join(sequence_probabilities(counts, order, block), "sequence").select("chunk", "sequence", "log10")
+
+    def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
+        known = known.sort_values("sequence")
+        sequences, logs = known["sequence"].to_numpy().astype(np.uint64), known["log10"].to_numpy()
+        total = np.zeros(len(rows))
+        for part, owners in parts(rows["text"], order):
+            total += np.bincount(owners, logs[np.searchsorted(sequences, part)], len(rows))
+        return pd.DataFrame({"row_id": rows["row_id"], "score": total})
+
+    by_chunk = texts.select("chunk", "row_id", "text").groupBy("chunk")
+    return by_chunk.cogroup(known.groupBy("chunk")).applyInPandas(score, "row_id long, score double")
 
 
 def word_scores(texts: DataFrame, frequent: int) -> tuple[DataFrame, int]:
@@ -234,7 +282,7 @@ def word_scores(texts: DataFrame, frequent: int) -> tuple[DataFrame, int]:
     return found.drop("rare").union(rare), n_all
 
 
-def score_documents(docs: DataFrame, order: int = ORDER, frequent: int = 200_000, block: int = 3_000_000) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER, frequent: int = 200_000, block: int = 3_000_000, chunk: int = 64 << 20) -> DataFrame:
     """The log10 probability of every document's whole text, under the byte model and under word counts.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
@@ -244,7 +292,7 @@ def score_documents(docs: DataFrame, order: int = ORDER, frequent: int = 200_000
     """
     ship_package(docs.sparkSession)
     texts = docs.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", held_out("doc_id").alias("held_out"), text_bytes(docs).alias("text"))
-    texts = stored(texts, "texts")
+    texts = stored(in_chunks(texts, chunk), "texts")
     words, n_all = word_scores(texts, frequent)
     bytes_ = sequence_scores(texts, order, block)
     sums = words.withColumn("score", F.lit(0.0)).unionByName(bytes_, allowMissingColumns=True).groupBy("row_id").agg(

@@ -355,7 +355,12 @@ def test_text_probabilities(docs, nothing):
         base = sum(math.log10((seen[t] + 0.5) / (total + 0.5 * (len(seen) + 1))) for t in mine)
         assert (r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"]) == (held(r["doc_id"]), len(mine), sum(t in seen for t in mine), total)
         assert abs(r["base_score"] - base) < 1e-6 * abs(base) and r["score"] < 0
-    in_blocks = sorted(r["score"] for r in ppm.score_documents(docs, frequent=3, block=40).collect())
+    stream = lambda i: ppm.windows(ppm.byte_stream(" ".join(tokens[i][:-1]).encode().split(), ppm.ORDER), ppm.ORDER)
+    learnt, counts = np.unique(np.concatenate([stream(r[0]) for r in rows() if not held(r[0])]), return_counts=True)
+    whole = ppm.ByteModel(learnt, counts.astype(float), ppm.ORDER)
+    for r in got:
+        assert math.isclose(r["score"], whole.log10_probabilities(stream(r["doc_id"])).sum(), rel_tol=1e-5)
+    in_blocks = sorted(r["score"] for r in ppm.score_documents(docs, frequent=3, block=40, chunk=500).collect())
     assert np.allclose(in_blocks, sorted(r["score"] for r in got))
     assert ppm.score_documents(nothing).count() == 0
 

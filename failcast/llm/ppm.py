@@ -237,16 +237,18 @@ def sequence_scores(texts: DataFrame, order: int, block: int) -> DataFrame:
     The texts are read twice, however large the model: to find each chunk's
     distinct sequences, and to add up their probabilities once these have been joined to the chunk.
     """
-    found = stored(chunk_sequences(texts, order), "chunk-sequences")
-    counts = stored(found.groupBy("sequence").agg(F.sum("n").alias("n")), "byte-sequences")
-    known = found.select("chunk", "sequence").join(sequence_probabilities(counts, order, block), "sequence").select("chunk", "sequence", "log10")
+    found = chunk_sequences(texts, order).groupBy("sequence").agg(F.sum("n").alias("n"), F.collect_list("chunk").alias("chunks"))
+    found = stored(found, "byte-sequences")
+    scored = sequence_probabilities(found.select("sequence", "n"), order, block)
+    known = found.select("sequence", "chunks").join(scored, "sequence").select(F.explode("chunks").alias("chunk"), "sequence", "log10")
 
     def score(rows: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         known = known.sort_values("sequence")
         sequences, logs = known["sequence"].to_numpy().astype(np.uint64), known["log10"].to_numpy()
         total = np.zeros(len(rows))
         for part, owners in parts(rows["text"], order):
-            total += np.bincount(owners, logs[np.searchsorted(sequences, part)], len(rows))
+            sorted_ = np.argsort(part)  # looking up in order is several times faster
+            total += np.bincount(owners[sorted_], logs[np.searchsorted(sequences, part[sorted_])], len(rows))
         return pd.DataFrame({"row_id": rows["row_id"], "score": total})
 
     by_chunk = texts.select("chunk", "row_id", "text").groupBy("chunk")
@@ -282,7 +284,7 @@ def word_scores(texts: DataFrame, frequent: int) -> tuple[DataFrame, int]:
     return found.drop("rare").union(rare), n_all
 
 
-def score_documents(docs: DataFrame, order: int = ORDER, frequent: int = 200_000, block: int = 3_000_000, chunk: int = 64 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = ORDER, frequent: int = 200_000, block: int = 1_000_000, chunk: int = 32 << 20) -> DataFrame:
     """The log10 probability of every document's whole text, under the byte model and under word counts.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),

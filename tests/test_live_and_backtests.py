@@ -81,6 +81,41 @@ def test_live_predictions_equal_batch_scores(spark, sf001, data_root, landed):
     assert np.isclose(both["failure_probability"], both["failure_probability_batch"]).mean() > 0.9
 
 
+def test_all_models_score_the_profiles_in_one_pass(spark, sf001):
+    run = ForecastRun(spark, sf001, params=SMALL)
+    scored = models.score_all(run.unlabelled_profiles(), run.models())
+    assert scored._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 1
+    want = {(r["cluster"], r["row_id"]): r["failure_probability"] for r in run.scores().collect()}
+    got = {(r["cluster"], f"{r['cluster']}_{r['jid']}"): r["probability"] for r in scored.collect()}
+    assert want and got == want
+
+
+def test_many_jobs_share_a_state(spark):
+    """Made-up readings of 2,000 jobs: they are closed by few calls, each with the values that its own readings give."""
+    import pandas as pd
+
+    class State:
+        exists = hasTimedOut = False
+        getCurrentWatermarkMs = staticmethod(lambda: 1_000)
+        setTimeoutTimestamp = staticmethod(lambda ms: None)
+        remove = staticmethod(lambda: None)
+
+        def update(self, packed):
+            self.exists, self.get = True, packed
+
+    n = 2_000
+    rows = pd.DataFrame({"cluster": "S", "jid": [str(i // 2) for i in range(2 * n)], "start_us": 0, "timelimit": 10, "deadline_ms": 500, "submit_us": 0})
+    rows = rows.assign(nhosts=1, ncores=1, account="a", queue=None, host=[str(i % 2) for i in range(2 * n)], _x=[float(i % 2) for i in range(2 * n)])
+    rows = rows.assign(**{s: [float(i) for i in range(2 * n)] for s in config.SIGNALS}, **{f"_null_{s}": False for s in config.SIGNALS})
+    state = State()
+    assert list(deadline_stream._update((1,), iter([rows[::2], rows[1::2]]), state)) == []
+    state.hasTimedOut, state.getCurrentWatermarkMs = True, lambda: 2_000
+    (closed,) = deadline_stream._update((1,), iter([]), state)
+    assert len(closed) == n and (closed["n_rows_in_window"] == 2).all() and (closed["n_hosts_in_window"] == 2).all()
+    first = 2.0 * closed["jid"].astype(int)
+    assert np.allclose(closed["value_nfs_mean"], first + 0.5) and np.allclose(closed["value_nfs_slope"], 1) and (closed["value_nfs_last"] == first + 1).all()
+
+
 def test_backtest_sizes(spark, sf001):
     got = {(r["cluster"], r["fold"]): r for r in model_jobs.rolling_backtest(spark, sf001, params=SMALL).collect()}
     prof = jobs.build_labelled_profiles(spark, sf001).select("cluster", "start_time", "label").toPandas()

@@ -49,7 +49,7 @@ def _salted(df: DataFrame, per_key: DataFrame, keys: Sequence[str], salt_of: Col
     """Join one row per key onto many rows per key without putting a hot key in one task."""
     salted = df.withColumn("_salt", F.pmod(salt_of, F.lit(SALT)).cast("int"))
     copies = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT - 1))))
-    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], "left").drop("_salt")
 
 
 _COARSE_OUT = (

@@ -64,11 +64,12 @@ def salted_job_join(readings: DataFrame, per_job: DataFrame, salt: int = 32) ->
     A single job may hold a large share of all readings. Each reading gets a
     salt from a hash of its own content, each job row is copied once per
     salt value, and the join runs on ``(cluster, jid, salt)``; the copies
-    cost ``salt`` rows per job, the readings are not copied.
+    cost ``salt`` rows per job, the readings are not copied. Their table looks as
+    small as before the copying, so the join says itself that it is no broadcast.
     """
     salted = readings.withColumn("_salt", F.pmod(F.xxhash64("time", "host", "source_file"), F.lit(salt)).cast("int"))
     copies = per_job.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt - 1))))
-    return salted.join(copies, ["cluster", "jid", "_salt"], "left").drop("_salt")
+    return salted.join(copies.hint("merge"), ["cluster", "jid", "_salt"], "left").drop("_salt")
 
 
 def adaptive_window_profiles(
@@ -93,7 +94,7 @@ def adaptive_window_profiles(
     prof = profiles.aggregate_profiles(tagged.where(inside), True)
     limit = F.col("timelimit_min").cast("double")
     return (
-        prof.join(win, ["cluster", "jid"], "left")
+        prof.join(win.hint("merge"), ["cluster", "jid"], "left")
         .withColumn("window_min", F.least(limit, F.coalesce(F.col("_typ"), limit)))
         .drop("_typ")
     )

@@ -72,6 +72,13 @@ def test_adaptive_window_without_history_is_the_flat_window(spark, sf001):
     assert limits.count() == 0
 
 
+def test_adaptive_windows_broadcast_no_table_of_jobs(spark, sf001):
+    readings = tables.labelled_readings(spark, sf001)
+    typical = tables.materialize(spark, runtime.typical_runtime(readings), "typical-runtime")
+    plan = runtime.adaptive_window_profiles(readings, typical)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_deadline_stream_agrees_with_batch(spark, data_root):
     odd = f"{data_root}/odd"
     landing = tempfile.mkdtemp(prefix="landing-")

@@ -118,3 +118,34 @@ def test_repeated_scores_give_one_prediction(spark):
     rates = spark.createDataFrame([("S", 0.3)], "cluster string, base_rate double")
     got = predictions.assemble_predictions(required, scores, rates).collect()
     assert sorted((r["row_id"], r["failure_probability"], r["origin"]) for r in got) == [("S_1", 0.2, "model"), ("S_2", 0.3, "fallback")]
+
+
+def test_siblings_share_the_counting(monkeypatch):
+    """Made-up bins: with many rows, half of a split node's rows at most are counted again, and the trees stay the same."""
+    rng = np.random.default_rng(5)
+    inputs = ("a", "b", "c")
+    binning = boosting.Binning(inputs, {c: [float(i) for i in range(14)] for c in inputs}, {})
+    bins = rng.integers(0, 16, (4_000, 3)).astype(np.uint8)
+    label = (bins[:, 0] + bins[:, 1] + rng.normal(0, 4, len(bins)) > 15).astype(float)
+    plain, counted = boosting._sums, []
+    monkeypatch.setattr(boosting, "_sums", lambda columns, sizes, rows, *rest: counted.append(len(rows)) or plain(columns, sizes, rows, *rest))
+    grown = []
+    for many in (10**9, 1):
+        monkeypatch.setattr(boosting, "MANY_ROWS", many)
+        grown.append((boosting.grow_trees(bins, label, np.ones(len(bins)), binning, 3, 4, 0.1, lambda x: x), sum(counted)))
+        counted.clear()
+    (all_rows, n_all), (shared, n_shared) = grown
+    assert n_shared < 0.75 * n_all
+    assert all_rows["input"].equals(shared["input"]) and all_rows["n_rows"].equals(shared["n_rows"])
+    assert np.allclose(all_rows["value"], shared["value"])
+
+
+def test_reasons_are_worked_out_on_all_cores(spark):
+    """Made-up jobs in a single file."""
+    binning = boosting.Binning(("a",), {"a": [1.0]}, {})
+    bins = np.array([[1], [2]] * 20)
+    trees = boosting.Trees(binning, boosting.grow_trees(bins, bins[:, 0] - 1.0, np.ones(40), binning, 2, 1, 0.1, lambda x: x))
+    jobs = spark.createDataFrame([("S", str(i), float(i % 3)) for i in range(200)], "cluster string, jid string, a double").coalesce(1)
+    got = reasons.prediction_reasons(jobs, "S", trees)
+    assert got.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert got.count() == 200

@@ -114,3 +114,13 @@ def test_csv_round_trip_keeps_codes_as_text(spark):
     apath = tempfile.mkdtemp(prefix="csv-") + "/accounts.csv"
     store.write_single_csv(spark, accounts, apath)
     assert {r["account"] for r in read_csv(spark, apath, accounts.schema).collect()} == {"007", "b"}
+
+
+def test_duplicate_report_shuffles_readings_once(spark, sf001):
+    from failcast.operators import audits
+    from failcast.plans import tables
+
+    plan = audits.duplicate_reading_report(tables.labelled_readings(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line]
+    assert sum("REPARTITION_BY_COL" in line for line in shuffles) == 1
+    assert not any("value_nfs" in line for line in shuffles)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import itertools
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from failcast import session
 from failcast.functions.columns import file_hour
-from failcast.operators import boosting, decisions, metrics, predictions, profiles, quantiles, reasons, versions
+from failcast.operators import boosting, decisions, metrics, models, predictions, profiles, quantiles, reasons, versions
 from failcast.plans import tables
 from helpers import assert_same
 
@@ -149,3 +152,36 @@ def test_reasons_are_worked_out_on_all_cores(spark):
     got = reasons.prediction_reasons(jobs, "S", trees)
     assert got.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
     assert got.count() == 200
+
+
+def test_inputs_counted_together_give_the_same_sums(monkeypatch):
+    """Made-up bins of inputs with few and with many levels."""
+    rng = np.random.default_rng(6)
+    sizes = np.array([2, 300, 256, 2, 40, 256])
+    columns = np.stack([rng.integers(0, s, 5_000) for s in sizes]).astype(np.uint16)
+    rows, n_in = rng.permutation(5_000)[:4_000], np.array([3_000, 0, 900, 100])
+    g, h = rng.normal(size=5_000), rng.random(5_000)
+    plain = boosting._sums(columns, sizes, rows, n_in, g, h)
+    monkeypatch.setattr(boosting, "JOINED_ROWS", 500)
+    joined = boosting._join_inputs(columns, sizes)
+    assert len(joined) < len(sizes) and sorted(i for inputs, _ in joined for i in inputs) == list(range(len(sizes)))
+    assert np.allclose(boosting._sums(columns, sizes, rows, n_in, g, h, joined), plain)
+
+
+def test_a_few_million_rows_need_no_exchange(jobs, monkeypatch):
+    """An exchange takes a second, and a model of 300 trees would need 1,800."""
+    binning, _ = boosting.find_binning(jobs, INPUTS, ["queue"])
+    monkeypatch.setattr(boosting, "find_binning", lambda *_: (binning, 3_000_000))
+    barriers, plain = [], type(jobs).mapInPandas
+    monkeypatch.setattr(type(jobs), "mapInPandas", lambda self, f, schema, barrier=False: barriers.append(barrier) or plain(self, f, schema, barrier))
+    models.fit_cluster(jobs, ["size", "load", "queue"], ["queue"], models.BoostParams(trees=1, depth=2))
+    assert barriers == [False]
+
+
+def test_threads_ship_the_package_once(spark, monkeypatch):
+    written, plain = [], session._package_zip
+    monkeypatch.setattr(session, "_shipped", set())
+    monkeypatch.setattr(session, "_package_zip", lambda: written.append(time.sleep(0.2)) or plain())
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(session.ship_package, [spark] * 4))
+    assert len(written) == 1

@@ -8,11 +8,13 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from failcast.functions.columns import standin_score
 from failcast.operators import metrics, profiles
 from failcast.plans import jobs, tables
+from failcast.sources import store
 from failcast.sources.telemetry import TELEMETRY_SCHEMA, scan_parquet_tree, with_cluster
 from failcast.streaming import profiles_stream
 
@@ -124,3 +126,14 @@ def test_duplicate_report_shuffles_readings_once(spark, sf001):
     shuffles = [line for line in plan.splitlines() if "Exchange" in line]
     assert sum("REPARTITION_BY_COL" in line for line in shuffles) == 1
     assert not any("value_nfs" in line for line in shuffles)
+
+
+def test_partitioned_tables_are_written_unsorted(spark, tmp_path, monkeypatch):
+    name, seen, plain = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(name, None)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *a: seen.append(spark.conf.get(name)) or plain(*a))
+    rows = spark.range(100).selectExpr("id", "id % 12 AS part")
+    store.publish(spark, rows, str(tmp_path / "table"), ("part",))
+    assert int(seen[0]) > 1 and spark.conf.get(name, None) == before
+    written = spark.read.parquet(str(tmp_path / "table"))
+    assert sorted(map(tuple, written.select("id", "part").collect())) == [(i, i % 12) for i in range(100)]

@@ -169,13 +169,35 @@ def test_inputs_counted_together_give_the_same_sums(monkeypatch):
 
 
 def test_a_few_million_rows_need_no_exchange(jobs, monkeypatch):
-    """An exchange takes a second, and a model of 300 trees would need 1,800."""
+    """No exchange of a second each, that is: the tasks share the rows, as one alone would take the longer the more there are."""
     binning, _ = boosting.find_binning(jobs, INPUTS, ["queue"])
     monkeypatch.setattr(boosting, "find_binning", lambda *_: (binning, 3_000_000))
     barriers, plain = [], type(jobs).mapInPandas
     monkeypatch.setattr(type(jobs), "mapInPandas", lambda self, f, schema, barrier=False: barriers.append(barrier) or plain(self, f, schema, barrier))
     models.fit_cluster(jobs, ["size", "load", "queue"], ["queue"], models.BoostParams(trees=1, depth=2))
-    assert barriers == [False]
+    assert barriers == [True]
+
+
+def test_tasks_that_exchange_files_grow_the_same_trees(tmp_path):
+    """Made-up bins, dealt to three tasks, which leave only the files of their last two exchanges."""
+    rng = np.random.default_rng(7)
+    binning = boosting.Binning(("a", "b"), {"a": [float(i) for i in range(14)]}, {"b": list("vwxyz")})
+    bins = np.stack([rng.integers(0, 16, 3_000), rng.integers(0, 6, 3_000)], axis=1).astype(np.uint8)
+    label = (bins[:, 0] + 3 * (bins[:, 1] % 2) + rng.normal(0, 3, len(bins)) > 10).astype(float)
+    alone = boosting.grow_trees(bins, label, np.ones(len(bins)), binning, 5, 4, 0.1, lambda x: x)
+
+    def task(k):
+        add, mine = boosting._sum_by_files(str(tmp_path / "sums"), k, 3), slice(k, None, 3)
+        return boosting.grow_trees(bins[k::3], label[k::3], np.ones(1_000), binning, 5, 4, 0.1, add, mine)
+
+    start = time.monotonic()
+    with ThreadPoolExecutor(3) as pool:
+        grown = list(pool.map(task, range(3)))
+    assert time.monotonic() - start < 10  # 40 exchanges
+    for nodes in grown:
+        assert nodes[["tree", "node", "input", "goes_left", "n_rows"]].equals(alone[["tree", "node", "input", "goes_left", "n_rows"]])
+        assert np.allclose(nodes["value"], alone["value"])
+    assert len(list((tmp_path / "sums").iterdir())) == 6
 
 
 def test_threads_ship_the_package_once(spark, monkeypatch):

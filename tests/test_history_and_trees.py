@@ -87,6 +87,25 @@ def test_compact_tree_keeps_each_reading_once(spark, tmp_path):
     assert all(r.source_file.startswith("2017-01/again/") for r in out)
 
 
+def test_compact_tree_shuffles_its_readings_once(spark, many_blocks, tmp_path, monkeypatch):
+    rows = [reading(jid=str(i), host="n1", time=None if i % 10 == 0 else DAY + dt.timedelta(days=i % 60)) for i in range(300)]
+    delivered = spark.createDataFrame(rows, TELEMETRY_SCHEMA).drop("source_file")
+    for folder in ("2017-01", "2017-02"):
+        delivered.coalesce(1).write.parquet(f"{tmp_path}/{folder}/files")
+    plans, publish = [], jobs.store.publish
+
+    def noting(spark, df, path, partition_by=()):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        publish(spark, df, path, partition_by)
+
+    monkeypatch.setattr(jobs.store, "publish", noting)
+    out = jobs.compact_readings(spark, str(tmp_path), rows_per_file=50)
+    assert sorted((r.jid, r.n_copies) for r in out.collect()) == sorted((str(i), 2) for i in range(300))
+    # Bringing copies together takes no second shuffle by all their columns.
+    assert not [line for line in plans[0].splitlines() if "Exchange" in line and "host#" in line]
+    assert len(out.inputFiles()) > out.select("cluster", F.trunc("time", "month")).distinct().count()
+
+
 def test_reports_of_no_readings_are_empty(spark):
     none = readings(spark, [])
     assert history.host_failure_report(none).count() == 0
